@@ -15,7 +15,8 @@ from editpulse.functions import metrics as M
 from editpulse.functions import time as TM
 from editpulse.schema import COUNTER_COLUMNS
 
-LONG0 = F.lit(0).cast("long")
+def _zero():
+    return F.lit(0).cast("long")
 
 
 def aggregate_changes(facts: DataFrame, keys: list[str]) -> DataFrame:
@@ -116,7 +117,7 @@ def rollup_metrics(
         F.max("_has_map").alias("_has_map"),
         F.sum("_n").alias("_n"),
     )
-    entry = F.when(F.col("_key").isNotNull(), F.struct(F.col("_key").alias("key"), F.coalesce(F.col("_n"), LONG0).alias("value")))
+    entry = F.when(F.col("_key").isNotNull(), F.struct(F.col("_key").alias("key"), F.coalesce(F.col("_n"), _zero()).alias("value")))
     level2 = level1.groupBy(*keys).agg(
         *[F.sum(k).alias(k) for k in names],
         F.sum("_rows").alias("_rows"),
@@ -128,7 +129,7 @@ def rollup_metrics(
         cols.append(F.col("_rows").cast("long").alias(count_rows))
     for k in names:
         c = F.col(k).cast("long")
-        cols.append((c if null_if_all_null else F.coalesce(c, LONG0)).alias(k))
+        cols.append((c if null_if_all_null else F.coalesce(c, _zero())).alias(k))
     m = F.col(map_col)
     cols.append((F.when(F.col("_has_map"), m) if null_if_all_null else m).alias(map_col))
     return level2.select(*cols)

@@ -17,11 +17,12 @@ from editpulse.operators import metrics as MX
 from editpulse.operators import ranking as R
 from editpulse.operators import timeseries as TS
 from editpulse.schema import DOC_COLUMNS
-from editpulse.session import work_path
+from editpulse.session import dataset_path
 from editpulse.sources.store import docs_as_metrics, write_partitioned
 from editpulse.sources.tables import read_table
 
-LONG0 = F.lit(0).cast("long")
+def _zero():
+    return F.lit(0).cast("long")
 DEFAULT_TOP_K = 10
 
 
@@ -32,9 +33,9 @@ def read_docs(spark: SparkSession, base_dir: str, lo=None, hi=None) -> DataFrame
 def minute_series(docs: DataFrame) -> DataFrame:
     """Per dt: totals with nulls as 0, the byte value (null if every one is null), doc count."""
     return docs.groupBy("dt").agg(
-        F.coalesce(F.sum("count"), LONG0).alias("total"),
-        F.coalesce(F.sum("changeCountByHumans"), LONG0).alias("total_human"),
-        F.coalesce(F.sum("changeCountByBots"), LONG0).alias("total_bot"),
+        F.coalesce(F.sum("count"), _zero()).alias("total"),
+        F.coalesce(F.sum("changeCountByHumans"), _zero()).alias("total_human"),
+        F.coalesce(F.sum("changeCountByBots"), _zero()).alias("total_bot"),
         F.sum("bytesChangedCount").alias("bytes"),
         F.count(F.lit(1)).alias("docs"),
     )
@@ -50,7 +51,8 @@ def domain_totals(docs: DataFrame) -> DataFrame:
     return domain_entries(docs).groupBy("domain").agg(F.sum("n").cast("long").alias("total"))
 
 
-RANK_ORDER = [F.col("total").desc(), F.col("domain").asc()]
+def rank_order():
+    return [F.col("total").desc(), F.col("domain").asc()]
 
 
 # ---------------------------------------------------------------- store reads
@@ -124,7 +126,7 @@ def byte_gauge(spark: SparkSession, base_dir: str, lo=None, hi=None) -> DataFram
 
 
 def most_edited_domains_docs(docs: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
-    ranked = R.top_k(domain_totals(docs), RANK_ORDER, k)
+    ranked = R.top_k(domain_totals(docs), rank_order(), k)
     return ranked.select(F.col("rank").cast("int"), "domain", "total")
 
 
@@ -136,7 +138,7 @@ def most_edited_domains(spark: SparkSession, base_dir: str, lo=None, hi=None, k:
 def rank_domains(spark: SparkSession, base_dir: str, lo=None, hi=None) -> DataFrame:
     """Every domain with its total and a gap-free rank (no limit)."""
     totals = domain_totals(read_docs(spark, base_dir, lo, hi))
-    return R.rank_all(totals, RANK_ORDER).select("rank", "domain", "total")
+    return R.rank_all(totals, rank_order()).select("rank", "domain", "total")
 
 
 def collect_ranking(spark: SparkSession, base_dir: str, lo=None, hi=None) -> DataFrame:
@@ -192,7 +194,7 @@ def hourly_activity(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum("total").cast("long").alias("total"),
         F.sum("total_human").cast("long").alias("total_human"),
         F.sum("total_bot").cast("long").alias("total_bot"),
-        F.coalesce(F.sum("bytes"), LONG0).cast("long").alias("bytes"),
+        F.coalesce(F.sum("bytes"), _zero()).cast("long").alias("bytes"),
     )
 
 
@@ -212,10 +214,10 @@ def range_totals(spark: SparkSession, base_dir: str, lo=None, hi=None) -> DataFr
     d = read_docs(spark, base_dir, lo, hi)
     return d.agg(
         F.count_distinct("dt").alias("minutes"),
-        F.coalesce(F.sum("count"), LONG0).alias("total"),
-        F.coalesce(F.sum("changeCountByHumans"), LONG0).alias("total_human"),
-        F.coalesce(F.sum("changeCountByBots"), LONG0).alias("total_bot"),
-        F.coalesce(F.sum("bytesChangedCount"), LONG0).alias("bytes"),
+        F.coalesce(F.sum("count"), _zero()).alias("total"),
+        F.coalesce(F.sum("changeCountByHumans"), _zero()).alias("total_human"),
+        F.coalesce(F.sum("changeCountByBots"), _zero()).alias("total_bot"),
+        F.coalesce(F.sum("bytesChangedCount"), _zero()).alias("bytes"),
     )
 
 
@@ -269,7 +271,7 @@ def duplicate_store_docs(spark: SparkSession, base_dir: str) -> DataFrame:
     d = read_docs(spark, base_dir)
     return (
         d.groupBy("dt")
-        .agg(F.count(F.lit(1)).alias("docs"), F.coalesce(F.sum("count"), LONG0).alias("total"))
+        .agg(F.count(F.lit(1)).alias("docs"), F.coalesce(F.sum("count"), _zero()).alias("total"))
         .where(F.col("docs") >= 2)
     )
 
@@ -311,6 +313,6 @@ def compact_store_docs(spark: SparkSession, base_dir: str, store_path: str | Non
     reader sees either the old or the new documents of a day.
     """
     out = compact_docs(read_docs(spark, base_dir))
-    path = store_path or work_path(spark, "compact_store_docs")
+    path = store_path or dataset_path(spark, "compact_store_docs", base_dir)
     write_partitioned(out.withColumn("date", TM.ts_day(F.col("dt"))), path)
     return spark.read.parquet(path).select(*DOC_COLUMNS)

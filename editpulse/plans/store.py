@@ -17,7 +17,7 @@ from editpulse.operators import changes as C
 from editpulse.operators import metrics as MX
 from editpulse.plans.panels import metric_scan_docs
 from editpulse.schema import COUNTER_COLUMNS, METRIC_COLUMNS
-from editpulse.session import materialize, work_path
+from editpulse.session import dataset_path, materialize
 from editpulse.sources.store import docs_as_metrics, metrics_as_docs, path_exists, write_partitioned
 from editpulse.sources.tables import read_table
 
@@ -90,7 +90,7 @@ def compact_closed_days(spark: SparkSession, base_dir: str, table_path: str | No
     """
     partials = read_table(spark, base_dir, "window_partials")
     last_day = partials.agg(F.max(TM.ts_day(F.col("window_start"))).alias("d")).first()["d"]
-    path = table_path or work_path(spark, "compact_closed_days")
+    path = table_path or dataset_path(spark, "compact_closed_days", base_dir)
     if last_day is None:
         return spark.createDataFrame([], "date date, dt timestamp").select("date", "dt")
     closed = partials.where(F.col("date") < F.lit(last_day))
@@ -155,7 +155,7 @@ def seed_store(spark: SparkSession, store_path: str, docs: DataFrame) -> None:
 
 def metric_upsert(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stored documents plus window partials, merged additively and replay-safe."""
-    state = state_dir or work_path(spark, "metric_upsert")
+    state = state_dir or dataset_path(spark, "metric_upsert", base_dir)
     store, ledger = f"{state}/store", f"{state}/ledger"
     seed_store(spark, store, read_table(spark, base_dir, "metric_docs"))
     apply_partials(spark, store, ledger, read_table(spark, base_dir, "window_partials"))
@@ -168,7 +168,7 @@ def archive_upsert(spark: SparkSession, base_dir: str, state_dir: str | None = N
     The archive's minutes are merged under a digest of their content, so a
     second merge of the same archive changes nothing.
     """
-    state = state_dir or work_path(spark, "archive_upsert")
+    state = state_dir or dataset_path(spark, "archive_upsert", base_dir)
     store = f"{state}/store"
     seed_store(spark, store, read_table(spark, base_dir, "metric_docs"))
     archive = read_table(spark, base_dir, "change_archive")

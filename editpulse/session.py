@@ -69,3 +69,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def dataset_path(spark: SparkSession, name: str, base_dir: str, *parts: str) -> str:
+    """A stable path for job ``name`` over the data in ``base_dir``.
+
+    Reruns over the same input find their earlier state (and stay
+    idempotent), while different inputs never share a table or a store.
+    """
+    import hashlib
+
+    digest = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
+    return work_path(spark, name, digest, *parts)
