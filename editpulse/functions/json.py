@@ -39,6 +39,17 @@ def decode(text: Column, schema: T.StructType) -> Column:
     return F.from_json(text, with_corrupt_field(schema), DECODE_OPTIONS)
 
 
+def decode_once(text: Column, schema: T.StructType) -> Column:
+    """:func:`decode` as a generator column, so the parser runs once per value.
+
+    A filter on the decoded fields would otherwise be pushed below the
+    projection by substituting the parse expression into every predicate,
+    parsing each value several times.  Exploding a one-element array is a
+    no-op on rows but a boundary predicates cannot be pushed through.
+    """
+    return F.explode(F.array(decode(text, schema)))
+
+
 def accepted(decoded: Column, text: Column) -> Column:
     """True when the decoded payload obeys the acceptance rule."""
     return text.isNotNull() & decoded.isNotNull() & decoded[CORRUPT_FIELD].isNull()

@@ -88,41 +88,52 @@ def fact_columns(seconds: Column, bot: Column, server_name: Column, length: Colu
 
 
 def decoded_topic(topic: DataFrame, schema: T.StructType = METRIC_JSON_SCHEMA, extra: list[str] | None = None) -> DataFrame:
-    """Distinct topic records with their value decoded into ``c`` and an ``ok`` flag.
+    """Topic records with their value decoded into ``c`` and an ``ok`` flag (no de-duplication).
 
-    Decoding is a narrow map; de-duplication on (topic, partition, offset)
-    happens after the projection so only the decoded leaves are shuffled.
+    The decoded struct is projected once and the flag is derived from it in
+    a second projection, so the JSON parser runs once per value.
     """
     extra = extra or []
     text = F.col("value").cast("string")
-    decoded = J.decode(text, schema)
-    cols = [*RECORD_KEY, *extra, decoded.alias("c"), J.accepted(decoded, F.col("value")).alias("ok")]
-    return distinct_records(topic.select(*cols))
-
+    decoded = topic.select(*RECORD_KEY, *extra, "value", J.decode_once(text, schema).alias("c"))
+    return decoded.select(
+        *RECORD_KEY, *extra, "c", J.accepted(F.col("c"), F.col("value")).alias("ok")
+    )
 
-def topic_facts(topic: DataFrame, extra: list[str] | None = None, keep_canaries: bool = False) -> DataFrame:
-    """Kept changes of a topic as metric facts.
 
-    Distinct records whose value is one complete JSON object, with defaults
-    (timestamp 0, bot false, lengths 0, server_name ''), minus canaries in any
-    letter case unless ``keep_canaries``.  Columns: topic, partition, offset,
-    ``extra``, seconds, bot, server_name, domain, bytes, meta_domain.
-    """
+def flat_topic_facts(topic: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Decoded facts of every topic row, flattened to primitive columns, with ``ok``."""
     extra = extra or []
-    d = decoded_topic(topic, extra=extra).where("ok")
     c = F.col("c")
-    facts = d.select(
+    return decoded_topic(topic, extra=extra).select(
         *RECORD_KEY,
         *extra,
+        "ok",
         *fact_columns(c["timestamp"], c["bot"], c["server_name"], c["length"], c["meta"]["domain"]),
     )
-    return facts if keep_canaries else drop_canaries(facts)
+
+
+def topic_facts(topic: DataFrame, extra: list[str] | None = None, keep_canaries: bool = False) -> DataFrame:
+    """Kept changes of a topic as metric facts, one row per distinct record.
+
+    Records whose value is one complete JSON object, with defaults (timestamp
+    0, bot false, lengths 0, server_name ''), minus canaries in any letter
+    case unless ``keep_canaries``.  Rows repeated at one (topic, partition,
+    offset) are exact copies, so filtering before de-duplication is safe and
+    the de-duplication is a hash aggregate over narrow primitive columns,
+    pre-aggregated map-side.  Columns: topic, partition, offset, ``extra``,
+    seconds, bot, server_name, domain, bytes, meta_domain.
+    """
+    facts = flat_topic_facts(topic, extra).where("ok").drop("ok")
+    if not keep_canaries:
+        facts = drop_canaries(facts)
+    return facts.distinct()
 
 
 def topic_rejects(topic: DataFrame) -> DataFrame:
     """Distinct topic records whose value cannot be decoded (quarantine rows)."""
     d = decoded_topic(topic).where(~F.col("ok"))
-    return d.select(*RECORD_KEY, J.reject_reason(F.col("c")[J.CORRUPT_FIELD]).alias("reason"))
+    return d.select(*RECORD_KEY, J.reject_reason(F.col("c")[J.CORRUPT_FIELD]).alias("reason")).distinct()
 
 
 def archive_facts(archive: DataFrame) -> DataFrame:

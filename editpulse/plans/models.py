@@ -76,7 +76,7 @@ def change_features(topic: DataFrame) -> DataFrame:
         c["log_type"].isNotNull().cast("double").alias("is_log"),
         F.sin(angle).alias("hour_sin"),
         F.cos(angle).alias("hour_cos"),
-    )
+    ).distinct()
 
 
 def bot_pipeline() -> Pipeline:

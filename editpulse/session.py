@@ -62,13 +62,17 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder.
+    """Cut lineage by writing ``df`` as a Parquet table in the shared folder.
 
     Used where one parse feeds several outputs, so the input is read and
-    decoded once and a lost executor does not force a re-read of the raw data.
+    decoded once, and where a job rewrites folders it reads from.  The table
+    is written once (unlike an unpersisted RDD checkpoint, which computes its
+    input twice) and survives the loss of any executor.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def dataset_path(spark: SparkSession, name: str, base_dir: str, *parts: str) -> str:

@@ -37,8 +37,9 @@ def stream_facts(topic_stream: DataFrame, delay: str = DELAY) -> DataFrame:
     Canaries are filtered before the watermark is declared, so a canary's
     time never closes a window.
     """
-    decoded = J.decode(F.col("value").cast("string"), METRIC_JSON_SCHEMA)
-    d = topic_stream.select(*RECORD_KEY, decoded.alias("c"), J.accepted(decoded, F.col("value")).alias("ok"))
+    decoded = J.decode_once(F.col("value").cast("string"), METRIC_JSON_SCHEMA)
+    d = topic_stream.select(*RECORD_KEY, "value", decoded.alias("c"))
+    d = d.withColumn("ok", J.accepted(F.col("c"), F.col("value")))
     c = F.col("c")
     facts = d.where("ok").select(
         *RECORD_KEY,
