@@ -4,7 +4,8 @@ Topic records are decoded with the narrow metric schema, canaries are dropped
 *before* the watermark (so they never advance event time), records repeated
 at one (topic, partition, offset) are dropped within the watermark, and two
 chained aggregations in append mode build the window partials: first per
-(window, domain), then per window with the domain count map.  State is
+(window, domain), then per window with the domain count map.  Windows are
+epoch-aligned and keyed by their end, on which the watermark is declared.  State is
 bounded by the open windows times their domains.  Closed partials are
 appended once to a day-partitioned Parquet sink; the checkpoint and the
 sink's own commit log make a restart add nothing twice.  Minutes are the
@@ -26,17 +27,27 @@ from editpulse.operators import metrics as MX
 from editpulse.schema import COUNTER_COLUMNS, METRIC_COLUMNS, METRIC_JSON_SCHEMA
 from editpulse.sources.topic import RECORD_KEY
 
-WINDOW = "10 seconds"
-DELAY = "10 seconds"
+WINDOW_SECONDS = 10
+DELAY_SECONDS = 10
 PARTIAL_COLUMNS = ["window_start", "dt", "date", *COUNTER_COLUMNS, "domain_count"]
+PARTIAL_SCHEMA = (
+    "window_start timestamp, dt timestamp, change_count bigint, human_count bigint, bot_count bigint, "
+    "bytes_changed bigint, domain_count map<string,bigint>, date date"
+)
 
 
-def stream_facts(topic_stream: DataFrame, delay: str = DELAY) -> DataFrame:
-    """Kept changes of a topic stream with an event-time watermark.
+def stream_facts(topic_stream: DataFrame, window_seconds: int = WINDOW_SECONDS, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
+    """Kept changes of a topic stream keyed by their window end, with a watermark.
 
-    Canaries are filtered before the watermark is declared, so a canary's
-    time never closes a window.
+    The watermark is declared on the end of each change's window with a
+    delay of window + tolerated disorder.  A window [s, s + w) then closes,
+    and its late changes are dropped, exactly when the largest event time
+    seen reaches s + w + delay -- for the de-duplication and for both
+    aggregations alike.  Canaries are filtered before the watermark, so a
+    canary's time never closes a window.
     """
+    if delay_seconds % window_seconds:
+        raise ValueError("the tolerated disorder must be a multiple of the window size")
     decoded = J.decode_once(F.col("value").cast("string"), METRIC_JSON_SCHEMA)
     d = topic_stream.select(*RECORD_KEY, "value", decoded.alias("c"))
     d = d.withColumn("ok", J.accepted(F.col("c"), F.col("value")))
@@ -45,25 +56,27 @@ def stream_facts(topic_stream: DataFrame, delay: str = DELAY) -> DataFrame:
         *RECORD_KEY,
         *C.fact_columns(c["timestamp"], c["bot"], c["server_name"], c["length"], c["meta"]["domain"]),
     )
-    facts = C.drop_canaries(facts).withColumn("event_time", TM.seconds_to_time(F.col("seconds")))
-    return facts.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(RECORD_KEY)
+    start = TM.floor_seconds(F.col("seconds"), window_seconds)
+    facts = C.drop_canaries(facts).withColumn("window_end", F.timestamp_seconds(start + F.lit(window_seconds)))
+    watermarked = facts.withWatermark("window_end", f"{window_seconds + delay_seconds} seconds")
+    return watermarked.dropDuplicatesWithinWatermark(RECORD_KEY)
 
 
-def window_partials_stream(topic_stream: DataFrame, window: str = WINDOW, delay: str = DELAY) -> DataFrame:
+def window_partials_stream(topic_stream: DataFrame, window_seconds: int = WINDOW_SECONDS, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
     """Closed window partials of a topic stream (append mode)."""
-    facts = stream_facts(topic_stream, delay)
-    per_domain = facts.groupBy(F.window("event_time", window).alias("w"), "domain").agg(
+    facts = stream_facts(topic_stream, window_seconds, delay_seconds)
+    per_domain = facts.groupBy("window_end", "domain").agg(
         F.count(F.lit(1)).alias("n"), F.count_if("bot").alias("bots"), F.sum("bytes").alias("bytes")
     )
-    windows = per_domain.groupBy("w").agg(
+    windows = per_domain.groupBy("window_end").agg(
         F.sum("n").alias("n"),
         F.sum("bots").alias("bots"),
         F.sum("bytes").alias("bytes"),
         M.sorted_count_map(F.col("domain"), F.col("n")).alias("domain_count"),
     )
-    start = TM.epoch_seconds(F.col("w.start"))
+    start = TM.epoch_seconds(F.col("window_end")) - F.lit(window_seconds)
     return windows.select(
-        F.col("w.start").alias("window_start"),
+        F.timestamp_seconds(start).alias("window_start"),
         TM.minute_of(start).alias("dt"),
         TM.day_of(start).alias("date"),
         F.col("n").cast("long").alias("change_count"),
@@ -114,7 +127,7 @@ def run_window_sink(partials: DataFrame, sink_path: str, checkpoint: str, availa
 
 
 def read_partials(spark: SparkSession, sink_path: str) -> DataFrame:
-    return spark.read.parquet(sink_path).select(*PARTIAL_COLUMNS)
+    return spark.read.schema(PARTIAL_SCHEMA).parquet(sink_path).select(*PARTIAL_COLUMNS)
 
 
 def minutes_from_sink(spark: SparkSession, sink_path: str) -> DataFrame:
