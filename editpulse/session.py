@@ -32,23 +32,22 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     All intermediate tables, stream checkpoints and job outputs without an
-    explicit path go under it.  When the session has none (a local test
-    session), a fresh folder is created and registered; on a cluster the
-    setting is required, because a machine-local folder is not visible to
-    other executors.
+    explicit path go under it.  A checkpoint folder set on the context is used
+    as well.  When neither is set (a local test session) a fresh folder is
+    created and registered as the checkpoint folder; on a cluster the setting
+    is required, because a machine-local folder is not visible to executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        sc = spark.sparkContext
-        existing = sc.getCheckpointDir()
-        if existing:
-            return existing
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        root = tempfile.mkdtemp(prefix="editpulse-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if root:
+        return root
+    sc = spark.sparkContext
+    existing = sc.getCheckpointDir()
+    if existing:
+        return existing
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="editpulse-"))
+    return sc.getCheckpointDir()
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
@@ -85,3 +84,19 @@ def dataset_path(spark: SparkSession, name: str, base_dir: str, *parts: str) ->
 
     digest = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
     return work_path(spark, name, digest, *parts)
+
+
+def spread_for_parse(df: DataFrame) -> DataFrame:
+    """Spread a batch input with fewer splits than cores before CPU-heavy parsing.
+
+    Large inputs already have more splits than cores and pass through
+    unchanged; a small input (few files or row groups) is redistributed
+    round-robin so decoding uses every core.  Streaming inputs are left as
+    they are.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -21,8 +21,8 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="editpulse-test-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="editpulse-test-"))
     yield session
 
 
@@ -38,5 +38,9 @@ def sf001(data_root):
 
 @pytest.fixture()
 def scratch(spark):
-    root = spark.conf.get("spark.checkpoint.dir")
-    return tempfile.mkdtemp(prefix="case-", dir=root if os.path.isdir(root) else None)
+    from editpulse.session import work_root
+
+    root = work_root(spark)
+    root = root[len("file:"):] if root.startswith("file:") else root
+    os.makedirs(root, exist_ok=True)
+    return tempfile.mkdtemp(prefix="case-", dir=root)
