@@ -106,7 +106,26 @@ def report(query) -> StreamReport:
     return StreamReport(len(progress), read, dropped)
 
 
-def run_window_sink(partials: DataFrame, sink_path: str, checkpoint: str, available_now: bool = True):
+def start_with_state_partitions(writer, spark: SparkSession, state_partitions: int | None):
+    """Start a streaming query with ``state_partitions`` shuffle partitions.
+
+    A stateful query keeps one state store per shuffle partition and fixes
+    their number in its checkpoint at the first start, so size it to the
+    expected state (windows open x domains), not to the batch jobs.
+    """
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
+def run_window_sink(partials: DataFrame, sink_path: str, checkpoint: str, available_now: bool = True,
+                    state_partitions: int | None = None):
     """Append closed partials to a day-partitioned Parquet sink with a checkpoint.
 
     With ``available_now`` the query drains what is available and stops;
@@ -120,7 +139,7 @@ def run_window_sink(partials: DataFrame, sink_path: str, checkpoint: str, availa
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    query = writer.start()
+    query = start_with_state_partitions(writer, partials.sparkSession, state_partitions)
     if available_now:
         query.awaitTermination()
     return query
@@ -136,7 +155,8 @@ def minutes_from_sink(spark: SparkSession, sink_path: str) -> DataFrame:
     return MX.rollup_metrics(partials, ["dt"], sanitize=False).select(*METRIC_COLUMNS)
 
 
-def minute_metrics_stream(spark: SparkSession, topic_stream: DataFrame, sink_path: str, checkpoint: str):
+def minute_metrics_stream(spark: SparkSession, topic_stream: DataFrame, sink_path: str, checkpoint: str,
+                          state_partitions: int | None = None):
     """Run the streaming metric job to the sink; return (minute table, report)."""
-    query = run_window_sink(window_partials_stream(topic_stream), sink_path, checkpoint)
+    query = run_window_sink(window_partials_stream(topic_stream), sink_path, checkpoint, state_partitions=state_partitions)
     return minutes_from_sink(spark, sink_path), report(query)

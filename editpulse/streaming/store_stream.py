@@ -10,7 +10,7 @@ from editpulse.plans import store as ST
 from editpulse.schema import METRIC_COLUMNS
 from editpulse.session import materialize
 from editpulse.sources.store import path_exists
-from editpulse.streaming.metrics_stream import window_partials_stream
+from editpulse.streaming.metrics_stream import start_with_state_partitions, window_partials_stream
 
 
 def minute_rollup_stream(spark: SparkSession, partial_stream: DataFrame, table_path: str, ledger_path: str, checkpoint: str):
@@ -40,7 +40,8 @@ def minute_rollup_stream(spark: SparkSession, partial_stream: DataFrame, table_p
     return ST.read_minutes(spark, table_path)
 
 
-def stream_metric_upsert(spark: SparkSession, topic_stream: DataFrame, store_path: str, checkpoint: str, docs: DataFrame):
+def stream_metric_upsert(spark: SparkSession, topic_stream: DataFrame, store_path: str, checkpoint: str, docs: DataFrame,
+                         state_partitions: int | None = None):
     """The live path: each micro-batch's closed windows added into the stored minutes.
 
     The store is seeded from exported documents; every micro-batch's closed
@@ -54,13 +55,13 @@ def stream_metric_upsert(spark: SparkSession, topic_stream: DataFrame, store_pat
         minutes = MX.rollup_metrics(materialize(batch), ["dt"], sanitize=False).select(*METRIC_COLUMNS)
         ST.merge_minutes(spark, store_path, minutes, f"epoch-{epoch}")
 
-    query = (
+    writer = (
         window_partials_stream(topic_stream)
         .writeStream.outputMode("append")
         .foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    query = start_with_state_partitions(writer, spark, state_partitions)
     query.awaitTermination()
     return ST.read_minutes(spark, store_path)
