@@ -52,12 +52,13 @@ def merge_minutes(spark: SparkSession, table_path: str, delta: DataFrame, tag: s
     tag = tag or delta_tag(delta)
     delta = with_date(delta)
     if path_exists(spark, table_path):
-        table = spark.read.parquet(table_path)
+        # only the days the delta touches are read (partition pruning on date)
+        touched = delta.select("date").distinct()
+        table = spark.read.parquet(table_path).join(touched, "date", "left_semi")
         tags = table.groupBy("date").agg(F.first("applied").alias("applied"))
         done = tags.where(F.array_contains("applied", F.lit(tag))).select("date")
         delta = delta.join(done, "date", "left_anti")
-        touched = delta.select("date").distinct()
-        old = table.join(touched, "date", "left_semi").select(*METRIC_COLUMNS)
+        old = table.join(done, "date", "left_anti").select(*METRIC_COLUMNS)
         merged = with_date(MX.add_metrics(old, delta.select(*METRIC_COLUMNS))).join(tags, "date", "left")
     else:
         merged = with_date(
@@ -141,10 +142,22 @@ def apply_partials(spark: SparkSession, store_path: str, ledger_path: str, parti
     """
     fresh = MX.dedupe_partials(partials)
     if path_exists(spark, ledger_path):
-        fresh = fresh.join(spark.read.parquet(ledger_path), PARTIAL_KEY, "left_anti")
+        fresh = fresh.join(read_ledger(spark, ledger_path, fresh), PARTIAL_KEY, "left_anti")
     fresh = materialize(fresh)
     merge_minutes(spark, store_path, MX.rollup_partials(fresh))
-    fresh.select(*PARTIAL_KEY).write.mode("append").parquet(ledger_path)
+    record_partials(fresh, ledger_path)
+
+
+def record_partials(partials: DataFrame, ledger_path: str) -> None:
+    """Append applied partial keys to the ledger, partitioned by the window's day."""
+    keys = partials.select(*PARTIAL_KEY, TM.ts_day(F.col("window_start")).alias("date"))
+    keys.write.mode("append").partitionBy("date").parquet(ledger_path)
+
+
+def read_ledger(spark: SparkSession, ledger_path: str, partials: DataFrame) -> DataFrame:
+    """Ledger keys of the days the given partials fall on (other days are pruned)."""
+    days = partials.select(TM.ts_day(F.col("window_start")).alias("date")).distinct()
+    return spark.read.parquet(ledger_path).join(days, "date", "left_semi").select(*PARTIAL_KEY)
 
 
 def seed_store(spark: SparkSession, store_path: str, docs: DataFrame) -> None:

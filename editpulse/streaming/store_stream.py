@@ -25,10 +25,10 @@ def minute_rollup_stream(spark: SparkSession, partial_stream: DataFrame, table_p
     def apply(batch: DataFrame, epoch: int) -> None:
         fresh = MX.dedupe_partials(batch)
         if path_exists(spark, ledger_path):
-            fresh = fresh.join(spark.read.parquet(ledger_path), ST.PARTIAL_KEY, "left_anti")
+            fresh = fresh.join(ST.read_ledger(spark, ledger_path, fresh), ST.PARTIAL_KEY, "left_anti")
         fresh = materialize(fresh)
         ST.merge_minutes(spark, table_path, MX.rollup_partials(fresh), f"epoch-{epoch}")
-        fresh.select(*ST.PARTIAL_KEY).write.mode("append").parquet(ledger_path)
+        ST.record_partials(fresh, ledger_path)
 
     query = (
         partial_stream.writeStream.foreachBatch(apply)
