@@ -48,13 +48,18 @@ def read_topic_stream(spark: SparkSession, fmt: str = "kafka", path: str | None
     return reader.load(path)
 
 
-def write_topic(df: DataFrame, fmt: str = "kafka", path: str | None = None, mode: str = "append", **options) -> None:
+def write_topic(df: DataFrame, fmt: str = "kafka", path: str | None = None, mode: str = "append",
+                mapper=None, **options) -> None:
     """Publish each row's ``value`` (string or binary) as a keyless message.
 
-    With ``fmt='kafka'`` the topic and connection come from ``options``;
-    otherwise the values are written as a folder of records (JSON lines for
-    ``fmt='text'``).
+    ``mapper`` is an optional ``DataFrame -> DataFrame`` applied first that
+    must return a ``value`` column -- the hook for publishing records in
+    another message shape.  With ``fmt='kafka'`` the topic and connection
+    come from ``options``; otherwise the values are written as a folder of
+    records (JSON lines for ``fmt='text'``).
     """
+    if mapper is not None:
+        df = df.transform(mapper)
     out = df.select(F.col("value").cast("string").alias("value"))
     if fmt == "kafka":
         out.write.format("kafka").options(**options).save()

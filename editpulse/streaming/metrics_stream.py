@@ -58,6 +58,13 @@ def stream_facts(topic_stream: DataFrame, window_seconds: int = WINDOW_SECONDS,
     )
     start = TM.floor_seconds(F.col("seconds"), window_seconds)
     facts = C.drop_canaries(facts).withColumn("window_end", F.timestamp_seconds(start + F.lit(window_seconds)))
+    # per micro-batch audit of the changes read, reported in the query progress
+    facts = facts.observe(
+        "changes_read",
+        F.count(F.lit(1)).alias("changes"),
+        F.min("window_end").alias("min_window_end"),
+        F.max("window_end").alias("max_window_end"),
+    )
     watermarked = facts.withWatermark("window_end", f"{window_seconds + delay_seconds} seconds")
     return watermarked.dropDuplicatesWithinWatermark(RECORD_KEY)
 
@@ -75,6 +82,12 @@ def window_partials_stream(topic_stream: DataFrame, window_seconds: int = WINDOW
         M.sorted_count_map(F.col("domain"), F.col("n")).alias("domain_count"),
     )
     start = TM.epoch_seconds(F.col("window_end")) - F.lit(window_seconds)
+    windows = windows.observe(
+        "windows_emitted",
+        F.count(F.lit(1)).alias("windows"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("changes"),
+        F.max("window_end").alias("max_window_end"),
+    )
     return windows.select(
         F.timestamp_seconds(start).alias("window_start"),
         TM.minute_of(start).alias("dt"),
@@ -89,21 +102,30 @@ def window_partials_stream(topic_stream: DataFrame, window_seconds: int = WINDOW
 
 @dataclass
 class StreamReport:
-    """What a finished run of a stream did."""
+    """What a finished run of a stream did, from its progress reports."""
 
     batches: int
     rows_read: int
     rows_dropped_late: int
+    changes_kept: int
+    windows_emitted: int
 
 
 def report(query) -> StreamReport:
-    progress = query.recentProgress
-    dropped = 0
-    for p in progress:
-        for op in p.get("stateOperators", []) if isinstance(p, dict) else p.stateOperators:
-            dropped += int(op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark)
-    read = sum(int(p["numInputRows"] if isinstance(p, dict) else p.numInputRows) for p in progress)
-    return StreamReport(len(progress), read, dropped)
+    """Totals over the query's recent progress: rows read, late drops, observed counts."""
+    progress = [p if isinstance(p, dict) else p.jsonValue() for p in query.recentProgress]
+    dropped = sum(int(op.get("numRowsDroppedByWatermark", 0)) for p in progress for op in p.get("stateOperators", []))
+    read = sum(int(p.get("numInputRows", 0)) for p in progress)
+
+    def observed(name: str, field: str) -> int:
+        total = 0
+        for p in progress:
+            m = (p.get("observedMetrics") or {}).get(name) or {}
+            m = m.asDict() if hasattr(m, "asDict") else m
+            total += int(m.get(field) or 0)
+        return total
+
+    return StreamReport(len(progress), read, dropped, observed("changes_read", "changes"), observed("windows_emitted", "windows"))
 
 
 def start_with_state_partitions(writer, spark: SparkSession, state_partitions: int | None):

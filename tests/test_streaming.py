@@ -125,3 +125,12 @@ def test_rollup_stream_ignores_replayed_partials(spark, scratch):
     r = out[0]
     assert (r.change_count, r.human_count, r.bot_count, r.bytes_changed) == (6, 5, 1, 16)
     assert dict(r.domain_count) == {"a_b": 3, "c": 3}
+
+
+def test_report_counts_kept_changes_and_windows(ft):
+    ft.add([ev(1), ev(2, meta={"domain": "canary"}), ev(15)])
+    ft.add([ev(40)])
+    r = MS.report(ft.run())
+    assert r.rows_read == 4
+    assert r.changes_kept == 3
+    assert r.windows_emitted == 2
