@@ -260,3 +260,16 @@ def late_backfill_table(spark: SparkSession, topic: DataFrame, table_path: str)
     ).where((F.col("change_count") != 0) | (F.size("domain_count") > 0) | (F.col("bytes_changed") != 0))
     merge_minutes(spark, table_path, missing)
     return read_minutes(spark, table_path)
+
+
+def partial_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Window partials whose counters disagree: change count against humans + bots or the histogram sum."""
+    from editpulse.functions.metrics import map_value_sum
+
+    p = MX.dedupe_partials(read_table(spark, base_dir, "window_partials"))
+    out = p.select(
+        "writer_id", "batch_id", "window_start", "change_count",
+        (F.col("human_count") + F.col("bot_count")).alias("human_plus_bot"),
+        map_value_sum(F.col("domain_count")).alias("domain_sum"),
+    )
+    return out.where((F.col("change_count") != F.col("human_plus_bot")) | (F.col("change_count") != F.col("domain_sum")))
