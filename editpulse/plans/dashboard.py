@@ -52,6 +52,33 @@ def range_join(ranges: DataFrame, rows: DataFrame) -> DataFrame:
     return j.where((F.col("dt") >= F.col("lo")) & (F.col("dt") <= F.col("hi"))).drop("day")
 
 
+def domain_totals_per_request(ranges: DataFrame, docs: DataFrame) -> DataFrame:
+    """Summed domain counts over each request's range.
+
+    A range is split into its first and last day, read at minute grain and
+    filtered to the exact range, and the whole days between them, read from
+    per-day domain totals.  Long ranges and many requests over the same busy
+    days then join one row per (day, domain) instead of one per minute.
+    """
+    entries = docs.select("dt", F.explode("domainCount").alias("domain", "n"))
+    per_minute = entries.groupBy("dt", "domain").agg(F.sum("n").alias("n"))
+    per_day = per_minute.groupBy(TM.ts_day(F.col("dt")).alias("day"), "domain").agg(F.sum("n").alias("n"))
+
+    first, last = TM.ts_day(F.col("lo")), TM.ts_day(F.col("hi"))
+    edges = ranges.withColumn("day", F.explode(F.array_distinct(F.array(first, last))))
+    edge_rows = edges.join(per_minute.withColumn("day", TM.ts_day(F.col("dt"))), "day").where(
+        (F.col("dt") >= F.col("lo")) & (F.col("dt") <= F.col("hi"))
+    )
+    inner_days = F.when(
+        F.datediff(last, first) >= 2,
+        F.sequence(F.date_add(first, 1), F.date_sub(last, 1), F.expr("INTERVAL 1 DAY")),
+    ).otherwise(F.array().cast("array<date>"))
+    inner = ranges.withColumn("day", F.explode(inner_days)).join(per_day, "day")
+    cols = ["request_id", "panel", "top_k", "domain", "n"]
+    both = edge_rows.select(*cols).unionByName(inner.select(*cols))
+    return both.groupBy("request_id", "panel", "top_k", "domain").agg(F.sum("n").cast("long").alias("total"))
+
+
 def _shape(df: DataFrame) -> DataFrame:
     cols = []
     for name, dtype in OUTPUT:
@@ -88,10 +115,7 @@ def answer_requests(requests: DataFrame, docs: DataFrame) -> DataFrame:
     ).withColumn("band", M.threshold_band(F.col("average")))
 
     # most_edited_domains: per-request domain totals, top k
-    entries = docs.select("dt", F.explode("domainCount").alias("domain", "n"))
-    per_minute = entries.groupBy("dt", "domain").agg(F.sum("n").alias("n"))
-    med_rows = range_join(ranges.where(F.col("panel") == "most_edited_domains"), per_minute)
-    totals = med_rows.groupBy("request_id", "panel", "top_k", "domain").agg(F.sum("n").cast("long").alias("total"))
+    totals = domain_totals_per_request(ranges.where(F.col("panel") == "most_edited_domains"), docs)
     w = Window.partitionBy("request_id").orderBy(F.col("total").desc(), F.col("domain").asc())
     med = totals.withColumn("rank", F.row_number().over(w)).where(
         F.col("rank") <= F.coalesce(F.col("top_k"), F.lit(DEFAULT_TOP_K))
