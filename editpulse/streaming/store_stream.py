@@ -52,7 +52,7 @@ def stream_metric_upsert(spark: SparkSession, topic_stream: DataFrame, store_pat
     ST.seed_store(spark, store_path, docs)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        minutes = MX.rollup_metrics(materialize(batch), ["dt"], sanitize=False).select(*METRIC_COLUMNS)
+        minutes = MX.rollup_metrics(batch, ["dt"], sanitize=False).select(*METRIC_COLUMNS)
         ST.merge_minutes(spark, store_path, minutes, f"epoch-{epoch}")
 
     writer = (
