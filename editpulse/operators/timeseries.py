@@ -52,7 +52,8 @@ def with_next_present(series: DataFrame, time_col: str, values: list[str]) -> Da
 
     Neighbours are found within each UTC day by a window partitioned on the
     day; the last row of a day takes the first row of the next present day
-    from a table of one row per day.  No task ever holds more than a day.
+    from a table of one row per day (small, so the planner broadcasts it).
+    No task ever holds more than a day of the series.
     """
     s = series.withColumn("_day", TM.ts_day(F.col(time_col)))
     w = Window.partitionBy("_day").orderBy(time_col)
@@ -60,7 +61,7 @@ def with_next_present(series: DataFrame, time_col: str, values: list[str]) -> Da
     s = s.withColumn("_next", F.lead(nxt).over(w))
     days = s.groupBy("_day").agg(F.min_by(nxt, F.col(time_col)).alias("_first"))
     days = days.withColumn("_next_day_first", F.lead("_first").over(Window.orderBy("_day")))
-    s = s.join(F.broadcast(days.select("_day", "_next_day_first")), "_day")
+    s = s.join(days.select("_day", "_next_day_first"), "_day")
     return s.withColumn("_next", F.coalesce(F.col("_next"), F.col("_next_day_first"))).drop(
         "_next_day_first", "_day"
     )
