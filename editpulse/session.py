@@ -74,6 +74,10 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# Layout version of job state kept between runs; a new layout starts fresh state.
+STATE_VERSION = 2
+
+
 def dataset_path(spark: SparkSession, name: str, base_dir: str, *parts: str) -> str:
     """A stable path for job ``name`` over the data in ``base_dir``.
 
@@ -83,7 +87,7 @@ def dataset_path(spark: SparkSession, name: str, base_dir: str, *parts: str) ->
     import hashlib
 
     digest = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
-    return work_path(spark, name, digest, *parts)
+    return work_path(spark, f"{name}-v{STATE_VERSION}", digest, *parts)
 
 
 def spread_for_parse(df: DataFrame) -> DataFrame:
