@@ -18,7 +18,7 @@ from editpulse.operators import metrics as MX
 from editpulse.plans.panels import metric_scan_docs
 from editpulse.schema import COUNTER_COLUMNS, METRIC_COLUMNS
 from editpulse.session import dataset_path, materialize
-from editpulse.sources.store import docs_as_metrics, metrics_as_docs, path_exists, write_partitioned
+from editpulse.sources.store import metrics_as_docs, path_exists, write_partitioned
 from editpulse.sources.tables import read_table
 
 TABLE_COLUMNS = [*METRIC_COLUMNS, "applied", "date"]

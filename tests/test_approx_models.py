@@ -1,7 +1,5 @@
 """Approximate summaries against brute force, and the learned views."""
 
-import math
-
 from pyspark.sql import functions as F
 
 from editpulse.functions import time as TM
@@ -80,8 +78,6 @@ def test_forecast_covers_the_next_hour(spark, sf001):
 
 
 def test_anomalies_flag_an_injected_burst(spark, sf001, scratch):
-    import shutil
-
     from editpulse.plans.panels import minute_series
 
     docs = read_table(spark, sf001, "metric_docs")

@@ -6,7 +6,6 @@ from collections import Counter, defaultdict
 import pytest
 
 from editpulse.plans import ingest, panels
-from editpulse.sources.tables import read_table
 
 INT_FIELDS = {"id", "namespace", "timestamp", "log_id"}
 BOOL_FIELDS = {"bot", "minor", "patrolled"}

@@ -2,7 +2,6 @@
 
 from pyspark.sql import functions as F
 
-from editpulse.operators import changes as C
 from editpulse.operators import metrics as MX
 from editpulse.plans import store as ST
 from editpulse.plans.metrics import topic_minute_metrics

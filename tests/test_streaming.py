@@ -6,7 +6,6 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from editpulse.plans import store as ST
 from editpulse.sources.topic import read_topic_stream
 from editpulse.streaming import metrics_stream as MS
 from editpulse.streaming import store_stream as SS
