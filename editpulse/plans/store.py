@@ -26,6 +26,16 @@ TABLE_COLUMNS = [*METRIC_COLUMNS, "applied", "date"]
 # same day (a stream retries an epoch before the next, a scheduled run before
 # the next run), so a short history suffices and keeps rows small.
 KEPT_TAGS = 8
+TABLE_SCHEMA = (
+    "dt timestamp, change_count bigint, human_count bigint, bot_count bigint, bytes_changed bigint, "
+    "domain_count map<string,bigint>, applied array<string>, date date"
+)
+LEDGER_SCHEMA = "writer_id string, batch_id bigint, window_start timestamp, date date"
+
+
+def read_table_state(spark: SparkSession, table_path: str) -> DataFrame:
+    """The minute table with its merge tags (explicit schema: it may hold no rows yet)."""
+    return spark.read.schema(TABLE_SCHEMA).parquet(table_path)
 PARTIAL_KEY = ["writer_id", "batch_id", "window_start"]
 
 
@@ -54,7 +64,7 @@ def merge_minutes(spark: SparkSession, table_path: str, delta: DataFrame, tag: s
     if path_exists(spark, table_path):
         # only the days the delta touches are read (partition pruning on date)
         touched = delta.select("date").distinct()
-        table = spark.read.parquet(table_path).join(touched, "date", "left_semi")
+        table = read_table_state(spark, table_path).join(touched, "date", "left_semi")
         tags = table.groupBy("date").agg(F.first("applied").alias("applied"))
         done = tags.where(F.array_contains("applied", F.lit(tag))).select("date")
         delta = delta.join(done, "date", "left_anti")
@@ -73,7 +83,8 @@ def merge_minutes(spark: SparkSession, table_path: str, delta: DataFrame, tag: s
 
 
 def read_minutes(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*METRIC_COLUMNS)
+    """The minute rows of a table maintained by :func:`merge_minutes`."""
+    return read_table_state(spark, table_path).select(*METRIC_COLUMNS)
 
 
 # ------------------------------------------------------------ window partials
@@ -157,7 +168,7 @@ def record_partials(partials: DataFrame, ledger_path: str) -> None:
 def read_ledger(spark: SparkSession, ledger_path: str, partials: DataFrame) -> DataFrame:
     """Ledger keys of the days the given partials fall on (other days are pruned)."""
     days = partials.select(TM.ts_day(F.col("window_start")).alias("date")).distinct()
-    return spark.read.parquet(ledger_path).join(days, "date", "left_semi").select(*PARTIAL_KEY)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).join(days, "date", "left_semi").select(*PARTIAL_KEY)
 
 
 def seed_store(spark: SparkSession, store_path: str, docs: DataFrame) -> None:

@@ -91,3 +91,12 @@ def test_compact_closed_days_rerun_is_stable(spark, sf001, scratch):
     a = sorted(map(repr, ST.compact_closed_days(spark, sf001, table_path=scratch).collect()))
     b = sorted(map(repr, ST.compact_closed_days(spark, sf001, table_path=scratch).collect()))
     assert a == b and a
+
+
+def test_merge_of_nothing_leaves_a_readable_table(spark, scratch):
+    empty = topic_minute_metrics(topic_df(spark, [None]))
+    path = f"{scratch}/table"
+    ST.merge_minutes(spark, path, empty)
+    assert ST.read_minutes(spark, path).count() == 0
+    ST.merge_minutes(spark, path, topic_minute_metrics(topic_df(spark, GOLDEN)))
+    assert ST.read_minutes(spark, path).count() == 3
