@@ -17,7 +17,7 @@ from editpulse.operators import changes as C
 from editpulse.operators import metrics as MX
 from editpulse.plans.panels import metric_scan_docs
 from editpulse.schema import COUNTER_COLUMNS, METRIC_COLUMNS
-from editpulse.session import dataset_path, materialize
+from editpulse.session import Staging, dataset_path
 from editpulse.sources.store import metrics_as_docs, path_exists, write_partitioned
 from editpulse.sources.tables import read_table
 
@@ -58,28 +58,29 @@ def merge_minutes(spark: SparkSession, table_path: str, delta: DataFrame, tag: s
     the tags of the merges applied to it; a day that already holds ``tag``
     (by default a digest of the delta's content) is left alone.
     """
-    delta = materialize(delta.select(*METRIC_COLUMNS))
-    tag = tag or delta_tag(delta)
-    delta = with_date(delta)
-    if path_exists(spark, table_path):
-        # only the days the delta touches are read (partition pruning on date)
-        touched = delta.select("date").distinct()
-        table = read_table_state(spark, table_path).join(touched, "date", "left_semi")
-        tags = table.groupBy("date").agg(F.first("applied").alias("applied"))
-        done = tags.where(F.array_contains("applied", F.lit(tag))).select("date")
-        delta = delta.join(done, "date", "left_anti")
-        old = table.join(done, "date", "left_anti").select(*METRIC_COLUMNS)
-        merged = with_date(MX.add_metrics(old, delta.select(*METRIC_COLUMNS))).join(tags, "date", "left")
-    else:
-        merged = with_date(
-            MX.rollup_metrics(delta.select(*METRIC_COLUMNS), ["dt"], sanitize=False).select(*METRIC_COLUMNS)
-        ).withColumn("applied", F.lit(None).cast("array<string>"))
-    tags_after = F.array_union(F.coalesce("applied", F.array().cast("array<string>")), F.array(F.lit(tag)))
-    out = merged.withColumn(
-        "applied", F.slice(tags_after, F.greatest(F.lit(1), F.size(tags_after) - F.lit(KEPT_TAGS - 1)), KEPT_TAGS)
-    ).select(*TABLE_COLUMNS)
-    # the new days are materialised first: the write replaces folders it reads from
-    write_partitioned(materialize(out), table_path)
+    with Staging(spark) as stage:
+        delta = stage.table(delta.select(*METRIC_COLUMNS))
+        tag = tag or delta_tag(delta)
+        delta = with_date(delta)
+        if path_exists(spark, table_path):
+            # only the days the delta touches are read (partition pruning on date)
+            touched = delta.select("date").distinct()
+            table = read_table_state(spark, table_path).join(touched, "date", "left_semi")
+            tags = table.groupBy("date").agg(F.first("applied").alias("applied"))
+            done = tags.where(F.array_contains("applied", F.lit(tag))).select("date")
+            delta = delta.join(done, "date", "left_anti")
+            old = table.join(done, "date", "left_anti").select(*METRIC_COLUMNS)
+            merged = with_date(MX.add_metrics(old, delta.select(*METRIC_COLUMNS))).join(tags, "date", "left")
+        else:
+            merged = with_date(
+                MX.rollup_metrics(delta.select(*METRIC_COLUMNS), ["dt"], sanitize=False).select(*METRIC_COLUMNS)
+            ).withColumn("applied", F.lit(None).cast("array<string>"))
+        tags_after = F.array_union(F.coalesce("applied", F.array().cast("array<string>")), F.array(F.lit(tag)))
+        out = merged.withColumn(
+            "applied", F.slice(tags_after, F.greatest(F.lit(1), F.size(tags_after) - F.lit(KEPT_TAGS - 1)), KEPT_TAGS)
+        ).select(*TABLE_COLUMNS)
+        # the new days are staged first: the write replaces folders it reads from
+        write_partitioned(stage.table(out), table_path)
 
 
 def read_minutes(spark: SparkSession, table_path: str) -> DataFrame:
@@ -154,9 +155,10 @@ def apply_partials(spark: SparkSession, store_path: str, ledger_path: str, parti
     fresh = MX.dedupe_partials(partials)
     if path_exists(spark, ledger_path):
         fresh = fresh.join(read_ledger(spark, ledger_path, fresh), PARTIAL_KEY, "left_anti")
-    fresh = materialize(fresh)
-    merge_minutes(spark, store_path, MX.rollup_partials(fresh))
-    record_partials(fresh, ledger_path)
+    with Staging(spark) as stage:
+        fresh = stage.table(fresh)
+        merge_minutes(spark, store_path, MX.rollup_partials(fresh))
+        record_partials(fresh, ledger_path)
 
 
 def record_partials(partials: DataFrame, ledger_path: str) -> None:
@@ -228,19 +230,20 @@ def run_incremental(spark: SparkSession, topic: DataFrame, state_dir: str) -> in
     """
     last_run, prev = committed_offsets(spark, state_dir)
     run = last_run + 1
-    ends = materialize(topic.groupBy("topic", "partition").agg(F.max("offset").alias("end_offset")))
-    new = topic.join(ends, ["topic", "partition"]).where(F.col("offset") <= F.col("end_offset")).drop("end_offset")
-    if prev is not None:
-        start = prev.withColumnRenamed("end_offset", "_start")
-        new = new.join(start, ["topic", "partition"], "left").where(
-            F.col("_start").isNull() | (F.col("offset") > F.col("_start"))
-        ).drop("_start")
-    C.topic_rejects(new).write.mode("append").parquet(f"{state_dir}/quarantine/run={run}")
-    delta = MX.minute_metrics_from_facts(C.topic_facts(new)).select(*METRIC_COLUMNS)
-    merge_minutes(spark, f"{state_dir}/table", delta, f"run-{run}")
-    if prev is not None:
-        ends = ends.unionByName(prev).groupBy("topic", "partition").agg(F.max("end_offset").alias("end_offset"))
-    ends.withColumn("run", F.lit(run)).write.mode("append").parquet(f"{state_dir}/commits")
+    with Staging(spark) as stage:
+        ends = stage.table(topic.groupBy("topic", "partition").agg(F.max("offset").alias("end_offset")))
+        new = topic.join(ends, ["topic", "partition"]).where(F.col("offset") <= F.col("end_offset")).drop("end_offset")
+        if prev is not None:
+            start = prev.withColumnRenamed("end_offset", "_start")
+            new = new.join(start, ["topic", "partition"], "left").where(
+                F.col("_start").isNull() | (F.col("offset") > F.col("_start"))
+            ).drop("_start")
+        C.topic_rejects(new).write.mode("overwrite").parquet(f"{state_dir}/quarantine/run={run}")
+        delta = MX.minute_metrics_from_facts(C.topic_facts(new)).select(*METRIC_COLUMNS)
+        merge_minutes(spark, f"{state_dir}/table", delta, f"run-{run}")
+        if prev is not None:
+            ends = ends.unionByName(prev).groupBy("topic", "partition").agg(F.max("end_offset").alias("end_offset"))
+        ends.withColumn("run", F.lit(run)).write.mode("append").parquet(f"{state_dir}/commits")
     return run
 
 

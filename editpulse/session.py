@@ -115,3 +115,34 @@ def spread_for_parse(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores and estimated_bytes(df) <= SPREAD_LIMIT_BYTES:
         return df.repartition(cores)
     return df
+
+
+class Staging:
+    """Staged tables that live only as long as one job step.
+
+    ``with Staging(spark) as stage: df = stage.table(df)`` writes ``df`` to
+    a fresh folder under the shared work folder and reads it back; on exit
+    the folders this scope created are deleted.  Use it only where nothing
+    returned from the scope still reads the staged data.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def __enter__(self) -> "Staging":
+        return self
+
+    def table(self, df: DataFrame) -> DataFrame:
+        path = fresh_path(self.spark, "stage")
+        df.write.parquet(path)
+        self.paths.append(path)
+        return self.spark.read.parquet(path)
+
+    def __exit__(self, *exc) -> None:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in self.paths:
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            hpath.getFileSystem(conf).delete(hpath, True)
+        self.paths = []

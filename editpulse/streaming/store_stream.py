@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from editpulse.operators import metrics as MX
 from editpulse.plans import store as ST
 from editpulse.schema import METRIC_COLUMNS
-from editpulse.session import materialize
+from editpulse.session import Staging
 from editpulse.sources.store import path_exists
 from editpulse.streaming.metrics_stream import start_with_state_partitions, window_partials_stream
 
@@ -25,9 +25,10 @@ def minute_rollup_stream(spark: SparkSession, partial_stream: DataFrame, table_p
         fresh = MX.dedupe_partials(batch)
         if path_exists(spark, ledger_path):
             fresh = fresh.join(ST.read_ledger(spark, ledger_path, fresh), ST.PARTIAL_KEY, "left_anti")
-        fresh = materialize(fresh)
-        ST.merge_minutes(spark, table_path, MX.rollup_partials(fresh), f"epoch-{epoch}")
-        ST.record_partials(fresh, ledger_path)
+        with Staging(spark) as stage:
+            fresh = stage.table(fresh)
+            ST.merge_minutes(spark, table_path, MX.rollup_partials(fresh), f"epoch-{epoch}")
+            ST.record_partials(fresh, ledger_path)
 
     query = (
         partial_stream.writeStream.foreachBatch(apply)
