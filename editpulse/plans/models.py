@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from editpulse.functions import metrics as M
 from editpulse.functions import time as TM
 from editpulse.operators import changes as C
+from editpulse.operators import timeseries as TS
 from editpulse.plans.panels import minute_series
 from editpulse.schema import LENGTH_TYPE
 from editpulse.sources.tables import read_table
@@ -149,14 +150,20 @@ def hour_of_day_profile(hourly: DataFrame) -> DataFrame:
     )
 
 
-def activity_forecast(spark: SparkSession, base_dir: str, horizon_minutes: int = 60) -> DataFrame:
+def activity_forecast(spark: SparkSession, base_dir: str, horizon_minutes: int = 60, as_of=None) -> DataFrame:
     """Forecast per-minute change counts for the hour after the last stored minute.
 
+    With ``as_of`` only minutes up to that time are used, so a forecast can
+    be checked against the minutes that follow.
+
     forecast = mean of (the last hour's observed rate, the hour-of-day rate);
     the band is the forecast +/- 2 hour-of-day standard deviations (Poisson
     spread when larger), floored at 0.
     """
-    series = minute_series(read_table(spark, base_dir, "metric_docs"))
+    docs = read_table(spark, base_dir, "metric_docs")
+    if as_of is not None:
+        docs = TS.in_range(docs, None, as_of)
+    series = minute_series(docs)
     profile = hour_of_day_profile(hourly_counts(series))
     last = series.agg(F.max(TM.epoch_seconds(F.col("dt"))).alias("t")).first()["t"]
     if last is None:

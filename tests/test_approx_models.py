@@ -92,3 +92,15 @@ def test_anomalies_flag_an_injected_burst(spark, sf001, scratch):
     docs.unionByName(extra).write.parquet(f"{scratch}/metric_docs.parquet")
     flagged = models.activity_anomalies(spark, scratch).collect()
     assert any(r.time == burst_at and r.kind in ("burst", "bot_burst") for r in flagged)
+
+
+def test_forecast_band_covers_the_held_out_hour(spark, sf001):
+    from editpulse.plans.panels import minute_series
+
+    series = minute_series(read_table(spark, sf001, "metric_docs"))
+    busiest_day = series.groupBy(F.to_date("dt").alias("d")).count().orderBy(F.desc("count")).first().d
+    cut = f"{busiest_day} 12:00:00"
+    f = models.activity_forecast(spark, sf001, as_of=cut).collect()
+    actual = {r.dt: r.total for r in series.collect()}
+    inside = sum(1 for r in f if r.lower <= actual.get(r.time, 0) <= r.upper)
+    assert inside >= 0.8 * len(f)
