@@ -133,3 +133,45 @@ def test_report_counts_kept_changes_and_windows(ft):
     assert r.rows_read == 4
     assert r.changes_kept == 3
     assert r.windows_emitted == 2
+
+
+def test_ingest_stream_restart_repeats_nothing(spark, scratch):
+    from editpulse.plans import ingest as I
+    from editpulse.streaming.ingest_stream import ingest_feed_stream
+    from tests.builders import frames_df
+
+    # made-up frames: two good payloads, a reject, a canary and a keep-alive
+    frames = ['data: {"id":1}', "data: {bad", 'data: {"id":2,"meta":{"domain":"canary"}}', ":ok", 'data: {"id":3}']
+    df = frames_df(spark, frames)
+    src = f"{scratch}/frames"
+    df.where("frame_id <= 2").write.parquet(f"{src}/a")
+    stream = lambda: spark.readStream.schema(df.schema).option("recursiveFileLookup", "true").parquet(src)
+    args = (f"{scratch}/messages", f"{scratch}/quarantine", f"{scratch}/ckpt")
+    ingest_feed_stream(spark, stream(), *args)
+    df.where("frame_id > 2").write.parquet(f"{src}/b")
+    out = ingest_feed_stream(spark, stream(), *args)
+    ingest_feed_stream(spark, stream(), *args)
+    got = sorted((r.frame_id, r.value) for r in spark.read.parquet(args[0]).collect())
+    want = sorted((r.frame_id, r.value) for r in I.ingest_values(I.feed_scan_frames(df)).collect())
+    assert got == want and [f for f, _ in got] == [1, 5]
+    assert [r.frame_id for r in spark.read.parquet(args[1]).collect()] == [2]
+    assert out.count() == 2
+
+
+def test_rollup_stream_restart_counts_once(spark, scratch):
+    rows = [
+        ("w1", 1, utc(T0), utc(T0), 2, 1, 1, 10, {"a.b": 2}),
+        ("w1", 2, utc(T0 + 70), utc(T0 + 60), 1, 1, 0, 5, {"c": 1}),
+    ]
+    schema = ("writer_id string, batch_id bigint, window_start timestamp, dt timestamp, change_count bigint, "
+              "human_count bigint, bot_count bigint, bytes_changed bigint, domain_count map<string,bigint>")
+    df = spark.createDataFrame(rows, schema).withColumn("date", F.to_date("dt"))
+    src = f"{scratch}/partials"
+    stream = lambda: spark.readStream.schema(df.schema).option("recursiveFileLookup", "true").parquet(src)
+    args = (f"{scratch}/table", f"{scratch}/ledger", f"{scratch}/ckpt")
+    df.limit(1).write.parquet(f"{src}/a")
+    SS.minute_rollup_stream(spark, stream(), *args)
+    df.write.parquet(f"{src}/b")  # the first partial again (a replay) plus a new one
+    SS.minute_rollup_stream(spark, stream(), *args)
+    out = {r.dt: r.change_count for r in SS.minute_rollup_stream(spark, stream(), *args).collect()}
+    assert out == {utc(T0): 2, utc(T0 + 60): 1}
