@@ -100,3 +100,20 @@ def test_merge_of_nothing_leaves_a_readable_table(spark, scratch):
     assert ST.read_minutes(spark, path).count() == 0
     ST.merge_minutes(spark, path, topic_minute_metrics(topic_df(spark, GOLDEN)))
     assert ST.read_minutes(spark, path).count() == 3
+
+
+def test_partial_violations_finds_a_faulty_writer(spark, scratch):
+    import datetime as dt
+
+    # made-up partials: one consistent, one whose histogram was doubled, one replayed copy
+    t = dt.datetime(2026, 3, 1, 0, 0, 10)
+    rows = [
+        ("w1", 1, t, t.replace(second=0), 3, 2, 1, 9, {"a.b": 2, "c": 1}),
+        ("w2", 1, t, t.replace(second=0), 2, 1, 1, 4, {"a.b": 4}),
+        ("w2", 1, t, t.replace(second=0), 2, 1, 1, 4, {"a.b": 4}),
+    ]
+    schema = ("writer_id string, batch_id bigint, window_start timestamp, dt timestamp, change_count bigint, "
+              "human_count bigint, bot_count bigint, bytes_changed bigint, domain_count map<string,bigint>")
+    spark.createDataFrame(rows, schema).withColumn("date", F.to_date("dt")).write.parquet(f"{scratch}/window_partials.parquet")
+    got = [(r.writer_id, r.change_count, r.human_plus_bot, r.domain_sum) for r in ST.partial_violations(spark, scratch).collect()]
+    assert got == [("w2", 2, 2, 4)]
