@@ -111,10 +111,12 @@ def spread_for_parse(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores and estimated_bytes(df) <= SPREAD_LIMIT_BYTES:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        small = df.rdd.getNumPartitions() < cores and estimated_bytes(df) <= SPREAD_LIMIT_BYTES
+    except Exception:  # no access to partitions or plan statistics: leave the input as it is
+        return df
+    return df.repartition(cores) if small else df
 
 
 class Staging:

@@ -117,3 +117,12 @@ def test_partial_violations_finds_a_faulty_writer(spark, scratch):
     spark.createDataFrame(rows, schema).withColumn("date", F.to_date("dt")).write.parquet(f"{scratch}/window_partials.parquet")
     got = [(r.writer_id, r.change_count, r.human_plus_bot, r.domain_sum) for r in ST.partial_violations(spark, scratch).collect()]
     assert got == [("w2", 2, 2, 4)]
+
+
+def test_merging_one_day_keeps_the_other_days(spark, scratch):
+    day1 = topic_minute_metrics(topic_df(spark, GOLDEN))
+    day2 = topic_minute_metrics(topic_df(spark, [{"timestamp": T0 + 86400 + 5, "server_name": "x.y"}]))
+    path = f"{scratch}/table"
+    ST.merge_minutes(spark, path, day1)
+    ST.merge_minutes(spark, path, day2)
+    assert table_rows(ST.read_minutes(spark, path)) == sorted(table_rows(day1) + table_rows(day2))
