@@ -95,21 +95,28 @@ def minute_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return MX.rollup_partials(read_table(spark, base_dir, "window_partials"))
 
 
-def compact_closed_days(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
-    """Closed days of the partial sink compacted into their own day-partitioned table.
+def compact_partials(partials: DataFrame, table_path: str) -> DataFrame:
+    """Write the closed days of window partials as one minute row per dt, a partition per day.
 
     A day is closed when it is earlier than the day of the latest window.
-    Each closed day is written as one partition and replaced on rerun.
+    Each closed day replaces its own partition, so running again with no
+    new partials gives the same table.  Works on any partials: an appended
+    table or a streaming sink read through its commit log.
     """
-    partials = read_table(spark, base_dir, "window_partials")
+    spark = partials.sparkSession
     last_day = partials.agg(F.max(TM.ts_day(F.col("window_start"))).alias("d")).first()["d"]
-    path = table_path or dataset_path(spark, "compact_closed_days", base_dir)
-    if last_day is None:
+    if last_day is not None:
+        closed = partials.where(TM.ts_day(F.col("window_start")) < F.lit(last_day))
+        write_partitioned(with_date(MX.rollup_partials(closed)), table_path)
+    if not path_exists(spark, table_path):
         return spark.createDataFrame([], "date date, dt timestamp").select("date", "dt")
-    closed = partials.where(F.col("date") < F.lit(last_day))
-    minutes = with_date(MX.rollup_partials(closed))
-    write_partitioned(minutes, path)
-    return spark.read.parquet(path).select("date", *METRIC_COLUMNS)
+    return spark.read.parquet(table_path).select("date", *METRIC_COLUMNS)
+
+
+def compact_closed_days(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
+    """Closed days of the appended window partials compacted into their own day-partitioned table."""
+    partials = read_table(spark, base_dir, "window_partials")
+    return compact_partials(partials, table_path or dataset_path(spark, "compact_closed_days", base_dir))
 
 
 def reconcile_store(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -175,3 +175,14 @@ def test_rollup_stream_restart_counts_once(spark, scratch):
     SS.minute_rollup_stream(spark, stream(), *args)
     out = {r.dt: r.change_count for r in SS.minute_rollup_stream(spark, stream(), *args).collect()}
     assert out == {utc(T0): 2, utc(T0 + 60): 1}
+
+
+def test_compact_the_stream_sink(spark, ft):
+    from editpulse.plans.store import compact_partials
+
+    ft.add([ev(1), ev(15), ev(86400 + 5)])
+    ft.add([ev(86400 + 100)])
+    ft.run()
+    sink = MS.read_partials(spark, f"{ft.root}/sink").withColumn("writer_id", F.lit("s")).withColumn("batch_id", F.lit(0))
+    out = compact_partials(sink, f"{ft.root}/compact").collect()
+    assert [(r.dt, r.change_count) for r in out] == [(utc(T0), 2)]
