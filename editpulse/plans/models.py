@@ -188,35 +188,56 @@ def activity_forecast(spark: SparkSession, base_dir: str, horizon_minutes: int =
     )
 
 
-def activity_anomalies(spark: SparkSession, base_dir: str, z_threshold: float = 5.0) -> DataFrame:
-    """Minutes and hours whose activity departs from the hour-of-day profile.
+def robust_profile(series: DataFrame, value: str) -> DataFrame:
+    """Per hour of the day: median and median absolute deviation of ``value`` over present minutes.
 
-    * ``burst``: a minute's change count with Poisson z-score above the
-      threshold against its hour-of-day rate;
+    Medians are not pulled up by the bursts the scores look for.  Two
+    grouped approximate-quantile passes over a 24-key grouping.
+    """
+    hod = F.hour("dt").alias("hod")
+    med = series.groupBy(hod).agg(F.percentile_approx(value, 0.5, 1000).alias(f"{value}_med"))
+    dev = series.withColumn("hod", F.hour("dt")).join(F.broadcast(med), "hod")  # 24 rows
+    mad = dev.groupBy("hod").agg(
+        F.first(f"{value}_med").alias(f"{value}_med"),
+        F.percentile_approx(F.abs(F.col(value) - F.col(f"{value}_med")), 0.5, 1000).alias(f"{value}_mad"),
+    )
+    return mad
+
+
+def activity_anomalies(spark: SparkSession, base_dir: str, z_threshold: float = 5.0, min_usual_minutes: int = 10) -> DataFrame:
+    """Minutes and hours whose activity departs from the normal pattern of the series.
+
+    * ``burst``: a stored minute whose change count lies more than
+      ``z_threshold`` robust deviations (1.4826 x MAD + 1) above the median
+      of stored minutes at the same hour of the day;
     * ``bot_burst``: the same test on the bot count;
-    * ``outage``: an hour with no change at all where the profile expects at
-      least 20 (the feed or the store missed it).
+    * ``outage``: an hour with no stored minute where that hour of the day
+      usually holds at least ``min_usual_minutes`` (the feed or the store
+      missed it).
     """
     series = minute_series(read_table(spark, base_dir, "metric_docs"))
-    hourly = hourly_counts(series)
-    profile = F.broadcast(hour_of_day_profile(hourly))  # 24 rows
-    s = series.withColumn("hod", F.hour("dt")).join(profile, "hod")
-    z = (F.col("total") - F.col("rate")) / F.sqrt(F.greatest(F.col("rate"), F.lit(0.05)))
-    zb = (F.col("total_bot") - F.col("bot_rate")) / F.sqrt(F.greatest(F.col("bot_rate"), F.lit(0.05)))
+    totals = robust_profile(series, "total")
+    bots = robust_profile(series, "total_bot")
+    s = series.withColumn("hod", F.hour("dt")).join(F.broadcast(totals), "hod").join(F.broadcast(bots), "hod")
+    z = (F.col("total") - F.col("total_med")) / (F.lit(1.4826) * F.col("total_mad") + F.lit(1.0))
+    zb = (F.col("total_bot") - F.col("total_bot_med")) / (F.lit(1.4826) * F.col("total_bot_mad") + F.lit(1.0))
     minutes = s.select(
         F.col("dt").alias("time"),
         F.col("total").cast("double").alias("observed"),
-        F.col("rate").alias("expected"),
-        z.alias("score"),
+        F.col("total_med").cast("double").alias("expected"),
+        F.greatest(z, zb).alias("score"),
         F.when(z > z_threshold, F.lit("burst")).when(zb > z_threshold, F.lit("bot_burst")).alias("kind"),
     ).where(F.col("kind").isNotNull())
-    h = hourly.withColumn("hod", F.hour("hour")).join(profile, "hod")
-    expected_hour = F.col("rate") * F.lit(60.0)
-    outages = h.where((F.col("total") == 0) & (expected_hour >= F.lit(20.0))).select(
+
+    present = series.withColumn("total", F.lit(1).cast("long")).withColumn("total_bot", F.lit(0).cast("long"))
+    per_hour = hourly_counts(present).withColumn("hod", F.hour("hour"))  # every hour of the span, stored minutes
+    usual = per_hour.groupBy("hod").agg(F.percentile_approx("total", 0.5, 1000).alias("usual"))
+    h = per_hour.join(F.broadcast(usual), "hod")  # 24 rows
+    outages = h.where((F.col("total") == 0) & (F.col("usual") >= min_usual_minutes)).select(
         F.col("hour").alias("time"),
         F.lit(0.0).alias("observed"),
-        expected_hour.alias("expected"),
-        (-expected_hour / F.sqrt(expected_hour)).alias("score"),
+        F.col("usual").cast("double").alias("expected"),
+        (-F.col("usual")).cast("double").alias("score"),
         F.lit("outage").alias("kind"),
     )
     return minutes.unionByName(outages)

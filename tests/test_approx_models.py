@@ -104,3 +104,22 @@ def test_forecast_band_covers_the_held_out_hour(spark, sf001):
     actual = {r.dt: r.total for r in series.collect()}
     inside = sum(1 for r in f if r.lower <= actual.get(r.time, 0) <= r.upper)
     assert inside >= 0.8 * len(f)
+
+
+def test_anomalies_flag_a_missing_hour(spark, scratch):
+    import datetime as dt
+
+    # made-up store: one document per minute for three days, except one silent hour
+    start = dt.datetime(2026, 3, 1)
+    gap = dt.datetime(2026, 3, 2, 5)
+    rows = []
+    for i in range(3 * 1440):
+        t = start + dt.timedelta(minutes=i)
+        if gap <= t < gap + dt.timedelta(hours=1):
+            continue
+        rows.append((f"{i:024x}", t, 3, {"a_b": 3}, 10, 2, 1))
+    schema = ("doc_id string, dt timestamp, count bigint, domainCount map<string,bigint>, bytesChangedCount bigint, "
+              "changeCountByHumans bigint, changeCountByBots bigint")
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/metric_docs.parquet")
+    flagged = models.activity_anomalies(spark, scratch).collect()
+    assert [(r.time, r.kind) for r in flagged] == [(gap, "outage")]
