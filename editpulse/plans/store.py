@@ -260,14 +260,19 @@ def incremental_table(spark: SparkSession, state_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ late repair
 
-def late_backfill_table(spark: SparkSession, topic: DataFrame, table_path: str) -> DataFrame:
+def late_backfill_table(
+    spark: SparkSession, topic: DataFrame, table_path: str, changes: DataFrame | None = None
+) -> DataFrame:
     """Add to a streamed minute table the kept changes the stream did not count.
 
     The missing part per minute is the batch metric table of the whole topic
     minus the streamed table (counters and per-domain counts).  It is merged
-    into the touched days only; rerunning finds nothing missing.
+    into the touched days only; rerunning finds nothing missing.  Given the
+    facts landed by ``land_changes`` as ``changes``, the repair reads those
+    narrow columns instead of parsing every message again.
     """
-    full = MX.minute_metrics_from_facts(C.topic_facts(topic)).select(*METRIC_COLUMNS)
+    facts = C.topic_facts(topic) if changes is None else changes.where(~F.col("canary"))
+    full = MX.minute_metrics_from_facts(facts).select(*METRIC_COLUMNS)
     streamed = read_minutes(spark, table_path)
     negated = streamed.select(
         "dt",

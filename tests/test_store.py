@@ -87,6 +87,19 @@ def test_late_backfill_completes_a_streamed_table(spark, scratch):
     assert table_rows(ST.late_backfill_table(spark, topic, path)) == full
 
 
+def test_late_backfill_from_landed_changes(spark, sf001, scratch):
+    from editpulse.plans.changes import land_changes
+
+    topic = read_table(spark, sf001, "topic_records")
+    landed = land_changes(spark, sf001, f"{scratch}/changes")
+    # a streamed table that missed every change of partition 0
+    path = f"{scratch}/table"
+    ST.merge_minutes(spark, path, topic_minute_metrics(topic.where(F.col("partition") != 0)))
+    full = table_rows(topic_minute_metrics(topic))
+    assert table_rows(ST.late_backfill_table(spark, topic, path, changes=landed)) == full
+    assert table_rows(ST.late_backfill_table(spark, topic, path, changes=landed)) == full
+
+
 def test_compact_closed_days_rerun_is_stable(spark, sf001, scratch):
     a = sorted(map(repr, ST.compact_closed_days(spark, sf001, table_path=scratch).collect()))
     b = sorted(map(repr, ST.compact_closed_days(spark, sf001, table_path=scratch).collect()))
