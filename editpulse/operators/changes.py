@@ -103,19 +103,27 @@ def decoded_topic(topic: DataFrame, schema: T.StructType = METRIC_JSON_SCHEMA, e
     )
 
 
-def flat_topic_facts(topic: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Decoded facts of every topic row, flattened to primitive columns, with ``ok``."""
-    extra = extra or []
+def flat_topic_facts(topic: DataFrame, extra: list[str] | None = None, fields: list[str] | None = None) -> DataFrame:
+    """Decoded facts of every topic row, flattened to primitive columns, with ``ok``.
+
+    ``fields`` names further top-level string fields of the change to decode
+    (as text, '' when missing), e.g. ``type`` or ``user``.
+    """
+    extra, fields = extra or [], fields or []
+    schema = T.StructType(list(METRIC_JSON_SCHEMA.fields) + [T.StructField(f, T.StringType()) for f in fields])
     c = F.col("c")
-    return decoded_topic(topic, extra=extra).select(
+    return decoded_topic(topic, schema, extra=extra).select(
         *RECORD_KEY,
         *extra,
         "ok",
         *fact_columns(c["timestamp"], c["bot"], c["server_name"], c["length"], c["meta"]["domain"]),
+        *[F.coalesce(c[f], F.lit("")).alias(f) for f in fields],
     )
 
 
-def topic_facts(topic: DataFrame, extra: list[str] | None = None, keep_canaries: bool = False) -> DataFrame:
+def topic_facts(
+    topic: DataFrame, extra: list[str] | None = None, keep_canaries: bool = False, fields: list[str] | None = None
+) -> DataFrame:
     """Kept changes of a topic as metric facts, one row per distinct record.
 
     Records whose value is one complete JSON object, with defaults (timestamp
@@ -124,9 +132,9 @@ def topic_facts(topic: DataFrame, extra: list[str] | None = None, keep_canaries:
     offset) are exact copies, so filtering before de-duplication is safe and
     the de-duplication is a hash aggregate over narrow primitive columns,
     pre-aggregated map-side.  Columns: topic, partition, offset, ``extra``,
-    seconds, bot, server_name, domain, bytes, meta_domain.
+    seconds, bot, server_name, domain, bytes, meta_domain, ``fields``.
     """
-    facts = flat_topic_facts(topic, extra).where("ok").drop("ok")
+    facts = flat_topic_facts(topic, extra, fields).where("ok").drop("ok")
     if not keep_canaries:
         facts = drop_canaries(facts)
     return facts.distinct()
