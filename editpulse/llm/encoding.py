@@ -35,12 +35,6 @@ def slices_by_bytes(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.
         yield batch.slice(start, end - start)
 
 
-def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Indices of the ranges ``starts[i] .. starts[i] + lengths[i]``, one after the other."""
-    before = np.cumsum(lengths) - lengths
-    return np.arange(lengths.sum()) + np.repeat(starts - before, lengths)
-
-
 class WordEncoder:
     """Encodes with a tokenizer that drops white space: each distinct word once."""
 
@@ -48,30 +42,29 @@ class WordEncoder:
         self.tokenizer = tokenizer
         self.recent: dict[str, bytes] = {"": b""}
         self.older: dict[str, bytes] = {}
+        ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+        # Plain ASCII needs no Unicode normalisation; where case doesn't matter, lower-casing is all that is left of it.
+        self.plain = None
+        if ids("Some WORDS, it's 12") == ids("some words, it's 12"):
+            self.plain = type(tokenizer).from_str(tokenizer.to_str())
+            self.plain.normalizer = None
         # A separator word whose single token no other word can yield.
-        for mark in "¤¦§~|":
-            ids = tokenizer.encode(mark, add_special_tokens=False).ids
-            if len(ids) == 1:
-                self.mark, self.mark_id = mark, ids[0]
-                break
-        else:
-            self.mark = None
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in order, and the number of ids of each text (null: none)."""
+        self.mark = next((mark for mark in "|~^¤" if len(ids(mark)) == 1), None)
+        self.mark_id = ids(self.mark)[0] if self.mark else None
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit numbers (null: none)."""
         words, dictionary, per_text = self._split(texts)
-        values = self._values(dictionary)
-        lengths = np.fromiter(map(len, values), np.int64, len(values)) // 4
-        starts = np.cumsum(lengths) - lengths
-        flat = np.frombuffer(b"".join(values), np.uint32)
-        return flat[gather(starts[words], lengths[words])], self._sums(lengths[words], per_text)
+        value, words = self._values(dictionary).__getitem__, iter(words.tolist())
+        return [b"".join(map(value, islice(words, n))) for n in per_text.tolist()]
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text (null: none)."""
         words, dictionary, per_text = self._split(texts)
         values = self._values(dictionary)
         lengths = np.fromiter(map(len, values), np.int64, len(values)) // 4
-        return self._sums(lengths[words], per_text)
+        total, ends = np.concatenate([[0], np.cumsum(lengths[words])]), np.cumsum(per_text)
+        return total[ends] - total[ends - per_text]
 
     @staticmethod
     def _split(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
@@ -79,41 +72,40 @@ class WordEncoder:
         words = lists.flatten().dictionary_encode()
         return words.indices.to_numpy(), words.dictionary.to_pylist(), np.diff(lists.offsets.to_numpy())
 
-    @staticmethod
-    def _sums(lengths: np.ndarray, per_text: np.ndarray) -> np.ndarray:
-        total = np.concatenate([[0], np.cumsum(lengths)])
-        ends = np.cumsum(per_text)
-        return total[ends] - total[ends - per_text]
-
     def _values(self, words: list[str]) -> list[bytes]:
         recent, older = self.recent, self.older
-        values = [recent.get(w) for w in words]
+        values = list(map(recent.get, words))
         missing = []
         for i, value in enumerate(values):
             if value is None:
-                value = values[i] = older.get(words[i])
-                if value is None:
-                    missing.append(i)
+                word = words[i]
+                if word in older:
+                    values[i] = recent[word] = older[word]
                 else:
-                    recent[words[i]] = value
-        for i, value in zip(missing, self._encode_words([words[i] for i in missing])):
-            values[i] = recent[words[i]] = value
+                    missing.append(word)
+        recent.update(self._encode_words(missing))
+        values = [recent[words[i]] if value is None else value for i, value in enumerate(values)]
         if len(recent) > CACHED_WORDS:
             self.recent, self.older = {"": b""}, recent
         return values
 
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        """Ids of each word as little-endian 32-bit integers; many words go through one encoding."""
-        batch = self.tokenizer.encode_batch_fast
-        words = iter(words)
-        while block := list(islice(words, 64_000)):
-            alone = {i for i, w in enumerate(block) if self.mark is None or self.mark in w}
-            single = iter(batch([block[i] for i in sorted(alone)], add_special_tokens=False)) if alone else iter(())
-            joined = [w for i, w in enumerate(block) if i not in alone]
-            lines = [f" {self.mark} ".join(joined[i : i + 500]) for i in range(0, len(joined), 500)]
-            found = self._cut(batch(lines, add_special_tokens=False))
-            for i in range(len(block)):
-                yield np.array(next(single).ids, "<u4").tobytes() if i in alone else next(found)
+    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids; many words go through one encoding, between separators."""
+        plain, other, alone = [], [], []
+        for word in words:
+            if self.mark is None or self.mark in word:
+                alone.append(word)
+            elif self.plain and word.isascii() and "<" not in word:  # special strings keep their case
+                plain.append(word)
+            else:
+                other.append(word)
+        for word, encoding in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
+            yield word, np.array(encoding.ids, "<u4").tobytes()
+        for tokenizer, group, case in ((self.plain, plain, str.lower), (self.tokenizer, other, str)):
+            for at in range(0, len(group), 64_000):
+                block = group[at : at + 64_000]
+                lines = [case(f" {self.mark} ".join(block[i : i + 500])) for i in range(0, len(block), 500)]
+                yield from zip(block, self._cut(tokenizer.encode_batch_fast(lines, add_special_tokens=False)))
 
     def _cut(self, encodings) -> Iterator[bytes]:
         for encoding in encodings:
@@ -133,19 +125,15 @@ class TextEncoder:
         self.encode_batch = encode_batch
         self.cut = cut
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        pieces, per_text = [], []
-        for text in texts.to_pylist():
-            parts = list(self._parts(text or ""))
-            pieces += parts
-            per_text.append(len(parts))
-        ids = self.encode_batch(pieces)
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.concatenate([np.array(x, np.uint32) for x in ids]) if ids else np.array([], np.uint32)
-        return flat, WordEncoder._sums(lengths, np.array(per_text, np.int64))
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit numbers (null: none)."""
+        parts = [list(self._parts(text or "")) for text in texts.to_pylist()]
+        ids = (np.array(x, "<u4").tobytes() for x in self.encode_batch([p for text in parts for p in text]))
+        return [b"".join(islice(ids, len(text))) for text in parts]
 
     def count(self, texts: pa.Array) -> np.ndarray:
-        return self.encode(texts)[1]
+        """The number of ids of each text (null: none)."""
+        return np.array([len(ids) // 4 for ids in self.encode(texts)], np.int64)
 
     def _parts(self, text: str) -> Iterator[str]:
         start = 0

@@ -17,7 +17,8 @@ from editpulse.llm.encoding import load_encoder, slices_by_bytes
 from editpulse.llm.staging import Stage
 from editpulse.sources.tables import read_table
 
-END_ID = 1
+# The end id that closes each document, as a little-endian 32-bit number.
+END = (1).to_bytes(4, "little")
 # Pieces packed together: enough for a few tenths of a per cent of padding, small enough for any task.
 GROUP_PIECES = 4096
 
@@ -37,19 +38,13 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFrame
         lot = TaskContext.get().partitionId() << 40
         for batch in batches:
             for part in slices_by_bytes(batch):
-                ids, per_doc = encoder.encode(part.column("text"))
-                raw, end_id = memoryview(ids.astype("<u4").tobytes()), np.array([END_ID], "<u4").tobytes()
-                doc_ids, rows, at = part.column("doc_id").to_pylist(), [], 0
-                for doc_id, n in zip(doc_ids, per_doc.tolist()):
-                    for start in range(0, n + 1, capacity):
-                        end = min(start + capacity, n)
-                        crc = zlib.crc32(raw[4 * (at + start) : 4 * (at + end)])
-                        closes = start + capacity > n
-                        if closes:
-                            crc = zlib.crc32(end_id, crc)
-                        rows.append((doc_id, start, end - start + closes, crc, n + 1, lot))
+                rows = []
+                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text"))):
+                    raw, total = memoryview(ids + END), len(ids) // 4 + 1
+                    for start in range(0, total, capacity):
+                        piece = raw[4 * start : 4 * (start + capacity)]
+                        rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), total, lot))
                         lot += 1
-                    at += n
                 columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "lot"])
 

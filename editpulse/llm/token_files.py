@@ -26,7 +26,8 @@ from editpulse.llm.staging import Stage
 from editpulse.session import fresh_path
 from editpulse.sources.tables import read_table
 
-END_ID = 1
+# The end id that closes each document, as a little-endian 32-bit number.
+END = (1).to_bytes(4, "little")
 # Documents per output file, about 100 MB of coded ids.
 FILE_DOCUMENTS = 100_000
 MOST_FILES = 20_000
@@ -63,9 +64,9 @@ def tokenized(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         encoder = load_encoder(tokenizer_path)
         for batch in batches:
             for part in slices_by_bytes(batch):
-                ids, per_doc = encoder.encode(part.column("text"))
-                coded = [encode_numbers(np.append(x, END_ID)) for x in np.split(ids, np.cumsum(per_doc)[:-1])]
-                columns = [part.column("doc_id").cast(pa.int64()), pa.array(per_doc + 1, pa.int64()), *(pa.array(c, pa.binary()) for c in zip(*coded))]
+                ids = [np.frombuffer(x + END, "<u4") for x in encoder.encode(part.column("text"))]
+                coded = zip(*map(encode_numbers, ids))
+                columns = [part.column("doc_id").cast(pa.int64()), pa.array(map(len, ids), pa.int64()), *(pa.array(c, pa.binary()) for c in coded)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "control", "data"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id bigint, n_tokens bigint, control binary, data binary")

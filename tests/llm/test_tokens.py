@@ -19,6 +19,7 @@ TEXTS = [
     None,
     "",
     " \t\n ",
+    "A.B, c|d ~x <|ENDOFTEXT|> It'S",
     "a ¤ b ¤¤ c¤d <|endoftext|> x<|startoftext|>y",
     "é ́x É ß ΑΣ ΑΣ. 日本語 12 345",
     "word " * 5000 + "x" * 9000,
@@ -40,15 +41,15 @@ def direct(text):
 def test_encoders_equal_the_library(name):
     path = os.path.join(FOLDER, name)
     encoder = encoding.load_encoder(path)
-    ids, per_text = encoder.encode(pa.array(TEXTS))
+    ids = [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(pa.array(TEXTS))]
     if name.endswith(".model"):
         from sentencepiece import SentencePieceProcessor
 
         want = [SentencePieceProcessor(model_file=path).encode(t or "") for t in TEXTS]
     else:
         want = [Tokenizer.from_file(path).encode(t or "", add_special_tokens=False).ids for t in TEXTS]
-    assert per_text.tolist() == encoder.count(pa.array(TEXTS)).tolist() == [len(x) for x in want]
-    assert ids.tolist() == sum(want, [])
+    assert ids == want
+    assert encoder.count(pa.array(TEXTS)).tolist() == [len(x) for x in want]
 
 
 def test_long_texts_are_cut_without_effect():
@@ -124,7 +125,7 @@ def test_token_files_round_trip(spark, docs):
     want = [(r.doc_id, [*direct(r.text), 1]) for r in docs.collect()]
     assert sorted((str(r.doc_id), r.ids) for r in rows) == sorted((str(d), ids) for d, ids in want)
     rows.sort(key=lambda r: r.start)
-    assert [r.doc_id for r in rows] == [None, 0, 1, 2, 3, 3, 4, 5, 6, 7]
+    assert [r.doc_id for r in rows] == [None, 0, 1, 2, 3, 3, 4, 5, 6, 7, 8]
     at = 0
     for r in rows:
         assert r.start == at
