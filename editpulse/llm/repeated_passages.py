@@ -104,9 +104,12 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     stage = Stage(marked.mapInArrow(find_windows, "doc_id bigint, text string, starts array<int>, hashes array<bigint>").withColumn("row", F.monotonically_increasing_id()), "windows").df
 
     windows = stage.select("row", "doc_id", F.inline(F.arrays_zip("starts", "hashes")))
-    first = windows.groupBy("hashes").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").drop("high")
-    repeated = windows.join(first, "hashes").where("low < doc_id").groupBy("row").agg(F.collect_list("starts").alias("repeated"))
-    return stage.select("row", "doc_id", "text").join(repeated, "row", "left").mapInArrow(drop_words, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
+    earlier = windows.withColumn("low", F.min("doc_id").over(Window.partitionBy("hashes"))).where("low < doc_id")
+    repeated = earlier.groupBy("row").agg(F.collect_list("starts").alias("repeated"))
+    # Texts without a shared anchor are done and needn't be shuffled again.
+    marked = stage.where(F.size("starts") > 0).select("row", "doc_id", "text").join(repeated, "row", "left").drop("row")
+    whole = stage.where(F.size("starts") == 0).select("doc_id", "text", F.lit(None).cast("array<int>").alias("repeated"))
+    return marked.union(whole).mapInArrow(drop_words, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
