@@ -70,11 +70,12 @@ def ntz_epoch_seconds(ts_ntz: Column) -> Column:
 
 
 def parse_iso(text: Column) -> Column:
-    """Parse ISO-8601 text ('Z', '+00:00', fractional seconds); null when unparseable."""
+    """Parse ISO-8601 text ('Z', '+00:00', fractional seconds); null when unparseable.
+
+    Text without a whole date is unparseable: a time alone would be taken for today's.
+    """
     t = F.trim(text)
-    return F.when(t == F.lit(""), F.lit(None).cast("timestamp")).otherwise(
-        F.try_to_timestamp(t)
-    )
+    return F.when(t.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.try_to_timestamp(t))
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:

@@ -10,7 +10,6 @@ from editpulse.functions import json as J
 from editpulse.functions import metrics as M
 from editpulse.functions import time as TM
 from editpulse.schema import CHANGE_FIELDS, META_FIELDS, METRIC_JSON_SCHEMA
-from editpulse.session import spread_for_parse
 from editpulse.sources.topic import RECORD_KEY
 
 # Fields that keep a null: ids, optional log fields and log_params.
@@ -96,7 +95,7 @@ def decoded_topic(topic: DataFrame, schema: T.StructType = METRIC_JSON_SCHEMA, e
     """
     extra = extra or []
     text = F.col("value").cast("string")
-    source = spread_for_parse(topic.select(*RECORD_KEY, *extra, "value"))
+    source = topic.select(*RECORD_KEY, *extra, "value")
     decoded = source.select(*RECORD_KEY, *extra, "value", J.decode_once(text, schema).alias("c"))
     return decoded.select(
         *RECORD_KEY, *extra, "c", J.accepted(F.col("c"), F.col("value")).alias("ok")

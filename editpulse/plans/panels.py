@@ -236,8 +236,9 @@ def missing_minutes(spark: SparkSession, base_dir: str, lo=None, hi=None) -> Dat
     distinct stored minutes.
     """
     docs = read_table(spark, base_dir, "metric_docs")
-    present = docs.select(TM.epoch_seconds(F.col("dt")).alias("s")).distinct()
-    lo_s = TM.epoch_seconds(TS._lit_ts(lo)) if lo is not None else F.min(TM.epoch_seconds(F.col("dt")))
+    present = read_docs(spark, base_dir, lo, hi).select(TM.epoch_seconds(F.col("dt")).alias("s")).distinct()
+    # A bound with a fraction excludes the second it lies in.
+    lo_s = F.ceil(F.unix_micros(TS._lit_ts(lo)) / 1_000_000) if lo is not None else F.min(TM.epoch_seconds(F.col("dt")))
     hi_s = TM.epoch_seconds(TS._lit_ts(hi)) if hi is not None else F.max(TM.epoch_seconds(F.col("dt")))
     bounds = docs.agg(lo_s.alias("lo"), hi_s.alias("hi")).first()
     if bounds["lo"] is None or bounds["hi"] is None:

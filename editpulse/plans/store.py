@@ -18,7 +18,7 @@ from editpulse.operators import metrics as MX
 from editpulse.plans.panels import metric_scan_docs
 from editpulse.schema import COUNTER_COLUMNS, METRIC_COLUMNS
 from editpulse.session import Staging, dataset_path
-from editpulse.sources.store import metrics_as_docs, path_exists, write_partitioned
+from editpulse.sources.store import metrics_as_docs, path_exists, replace_table, write_partitioned
 from editpulse.sources.tables import read_table
 
 TABLE_COLUMNS = [*METRIC_COLUMNS, "applied", "date"]
@@ -99,18 +99,13 @@ def compact_partials(partials: DataFrame, table_path: str) -> DataFrame:
     """Write the closed days of window partials as one minute row per dt, a partition per day.
 
     A day is closed when it is earlier than the day of the latest window.
-    Each closed day replaces its own partition, so running again with no
-    new partials gives the same table.  Works on any partials: an appended
+    The table is replaced as a whole, so running again with no new partials
+    gives the same rows.  Works on any partials: an appended
     table or a streaming sink read through its commit log.
     """
-    spark = partials.sparkSession
     last_day = partials.agg(F.max(TM.ts_day(F.col("window_start"))).alias("d")).first()["d"]
-    if last_day is not None:
-        closed = partials.where(TM.ts_day(F.col("window_start")) < F.lit(last_day))
-        write_partitioned(with_date(MX.rollup_partials(closed)), table_path)
-    if not path_exists(spark, table_path):
-        return spark.createDataFrame([], "date date, dt timestamp").select("date", "dt")
-    return spark.read.parquet(table_path).select("date", *METRIC_COLUMNS)
+    closed = partials.where(TM.ts_day(F.col("window_start")) < F.lit(last_day).cast("date"))
+    return replace_table(with_date(MX.rollup_partials(closed)), table_path).select("date", *METRIC_COLUMNS)
 
 
 def compact_closed_days(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:

@@ -90,35 +90,6 @@ def dataset_path(spark: SparkSession, name: str, base_dir: str, *parts: str) ->
     return work_path(spark, f"{name}-v{STATE_VERSION}", digest, *parts)
 
 
-# Inputs up to this size may be redistributed before parsing; larger ones never are.
-SPREAD_LIMIT_BYTES = 1 << 30
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of a DataFrame (file sizes for a scan)."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def spread_for_parse(df: DataFrame) -> DataFrame:
-    """Spread a small batch input with fewer splits than cores before CPU-heavy parsing.
-
-    A small input (few files or row groups, at most ``SPREAD_LIMIT_BYTES``)
-    is redistributed round-robin so decoding uses every core; the shuffle is
-    bounded by that size.  Larger inputs, and inputs that already have a
-    split per core, pass through unchanged: their scan is parallel enough
-    and shuffling raw text would cost more than it saves.  Streaming inputs
-    are left as they are.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        small = df.rdd.getNumPartitions() < cores and estimated_bytes(df) <= SPREAD_LIMIT_BYTES
-    except Exception:  # no access to partitions or plan statistics: leave the input as it is
-        return df
-    return df.repartition(cores) if small else df
-
-
 class Staging:
     """Staged tables that live only as long as one job step.
 

@@ -42,19 +42,3 @@ def test_top_k_avoids_a_global_sort(spark, sf001):
 def test_no_cross_joins(spark, sf001, fn):
     p = plan(fn(spark, sf001))
     assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
-
-
-def test_spread_only_small_inputs(spark, sf001):
-    from editpulse import session
-
-    topic = read_table(spark, sf001, "topic_records")
-    assert session.estimated_bytes(topic) > 0
-    cores = spark.sparkContext.defaultParallelism
-    if topic.rdd.getNumPartitions() < cores:
-        assert session.spread_for_parse(topic).rdd.getNumPartitions() == cores
-    limit = session.SPREAD_LIMIT_BYTES
-    try:
-        session.SPREAD_LIMIT_BYTES = 0
-        assert session.spread_for_parse(topic) is topic
-    finally:
-        session.SPREAD_LIMIT_BYTES = limit
