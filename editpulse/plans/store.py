@@ -1,15 +1,16 @@
 """Maintaining the minute table: rollups, additive merges, compaction, reconciliation.
 
-The minute table is a Parquet table partitioned by UTC day.  Every merge
-rewrites only the days its delta touches (dynamic partition overwrite) and
-stamps each rewritten day with the merge's tag; a day that already carries
-the tag is skipped, so repeating a merge after a crash -- with or without its
-write having landed -- adds nothing twice.
+The minute table is kept as layers (:mod:`editpulse.sources.layers`): each merge
+adds its minutes as a layer of its own, together with the partial keys or topic
+offsets it covers, and one commit makes them visible.  A retry after a crash
+therefore neither loses nor repeats a change.  Readers add up the layers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from editpulse.functions import time as TM
@@ -17,75 +18,43 @@ from editpulse.operators import changes as C
 from editpulse.operators import metrics as MX
 from editpulse.plans.panels import metric_scan_docs
 from editpulse.schema import COUNTER_COLUMNS, METRIC_COLUMNS
-from editpulse.session import Staging, dataset_path
-from editpulse.sources.store import metrics_as_docs, path_exists, replace_table, write_partitioned
+from editpulse.session import Staging, dataset_path, fresh_path
+from editpulse.sources.layers import LayeredTable
+from editpulse.sources.store import metrics_as_docs, replace_table
 from editpulse.sources.tables import read_table
 
-TABLE_COLUMNS = [*METRIC_COLUMNS, "applied", "date"]
-# Tags kept per day.  A merge is only ever retried before later merges of the
-# same day (a stream retries an epoch before the next, a scheduled run before
-# the next run), so a short history suffices and keeps rows small.
-KEPT_TAGS = 8
-TABLE_SCHEMA = (
+MINUTES_SCHEMA = (
     "dt timestamp, change_count bigint, human_count bigint, bot_count bigint, bytes_changed bigint, "
-    "domain_count map<string,bigint>, applied array<string>, date date"
+    "domain_count map<string,bigint>"
 )
-LEDGER_SCHEMA = "writer_id string, batch_id bigint, window_start timestamp, date date"
-
-
-def read_table_state(spark: SparkSession, table_path: str) -> DataFrame:
-    """The minute table with its merge tags (explicit schema: it may hold no rows yet)."""
-    return spark.read.schema(TABLE_SCHEMA).parquet(table_path)
 PARTIAL_KEY = ["writer_id", "batch_id", "window_start"]
+PARTIAL_KEY_SCHEMA = "writer_id string, batch_id bigint, window_start timestamp"
+OFFSETS_SCHEMA = "topic string, partition int, end_offset bigint"
 
 
 def with_date(df: DataFrame) -> DataFrame:
     return df.withColumn("date", TM.ts_day(F.col("dt")))
 
 
-def delta_tag(delta: DataFrame) -> str:
-    """A content digest of a minute delta: the same delta always gives the same tag."""
-    h = F.xxhash64("dt", *COUNTER_COLUMNS, F.to_json("domain_count"))
-    row = delta.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(h).alias("x")).first()
-    return f"{row['n']}-{row['x'] or 0:x}"
-
+def merge_minutes(spark: SparkSession, table_path: str, delta: DataFrame, name: str | None = None) -> bool:
+    """Add minute rows ``delta`` to the table at ``table_path``.
 
-def merge_minutes(spark: SparkSession, table_path: str, delta: DataFrame, tag: str | None = None) -> None:
-    """Add minute rows ``delta`` into the table at ``table_path``.
-
-    Only days present in ``delta`` are rewritten, each as old rows plus
-    delta rolled up per dt (counters add, maps add per key).  Every day keeps
-    the tags of the merges applied to it; a day that already holds ``tag``
-    (by default a digest of the delta's content) is left alone.
+    ``name`` says what is added; a second merge of the same name adds nothing
+    and returns False.  Without a name every call adds its rows.
     """
-    with Staging(spark) as stage:
-        delta = stage.table(delta.select(*METRIC_COLUMNS))
-        tag = tag or delta_tag(delta)
-        delta = with_date(delta)
-        if path_exists(spark, table_path):
-            # only the days the delta touches are read (partition pruning on date)
-            touched = delta.select("date").distinct()
-            table = read_table_state(spark, table_path).join(touched, "date", "left_semi")
-            tags = table.groupBy("date").agg(F.first("applied").alias("applied"))
-            done = tags.where(F.array_contains("applied", F.lit(tag))).select("date")
-            delta = delta.join(done, "date", "left_anti")
-            old = table.join(done, "date", "left_anti").select(*METRIC_COLUMNS)
-            merged = with_date(MX.add_metrics(old, delta.select(*METRIC_COLUMNS))).join(tags, "date", "left")
-        else:
-            merged = with_date(
-                MX.rollup_metrics(delta.select(*METRIC_COLUMNS), ["dt"], sanitize=False).select(*METRIC_COLUMNS)
-            ).withColumn("applied", F.lit(None).cast("array<string>"))
-        tags_after = F.array_union(F.coalesce("applied", F.array().cast("array<string>")), F.array(F.lit(tag)))
-        out = merged.withColumn(
-            "applied", F.slice(tags_after, F.greatest(F.lit(1), F.size(tags_after) - F.lit(KEPT_TAGS - 1)), KEPT_TAGS)
-        ).select(*TABLE_COLUMNS)
-        # the new days are staged first: the write replaces folders it reads from
-        write_partitioned(stage.table(out), table_path)
+    table = LayeredTable(spark, table_path)
+    return table.add(name or table.next_name("merge"), minutes=delta.select(*METRIC_COLUMNS))
 
 
 def read_minutes(spark: SparkSession, table_path: str) -> DataFrame:
-    """The minute rows of a table maintained by :func:`merge_minutes`."""
-    return read_table_state(spark, table_path).select(*METRIC_COLUMNS)
+    """One row per minute: the sum of all merges."""
+    layers = LayeredTable(spark, table_path).read_current("minutes", MINUTES_SCHEMA)
+    return MX.rollup_metrics(layers, ["dt"], sanitize=False).select(*METRIC_COLUMNS)
+
+
+def compact_minutes(spark: SparkSession, table_path: str) -> None:
+    """Add up the layers of a table once, so that later reads find few of them."""
+    LayeredTable(spark, table_path).compact("minutes", read_minutes(spark, table_path))
 
 
 # ------------------------------------------------------------ window partials
@@ -145,112 +114,82 @@ def store_from_docs(docs: DataFrame) -> DataFrame:
     )
 
 
-def apply_partials(spark: SparkSession, store_path: str, ledger_path: str, partials: DataFrame) -> None:
+def apply_partials(spark: SparkSession, store_path: str, partials: DataFrame, name: str | None = None) -> None:
     """Merge window partials into the store, each partial at most once.
 
-    Partials already listed in the ledger at ``ledger_path`` (by writer,
-    batch and window) are skipped; the rest are rolled up per minute, merged
-    into the touched days, and then recorded in the ledger.  If the ledger
-    write is lost, the retry rebuilds the same delta, whose tag the merged
-    days already hold.
+    Partials that earlier merges hold (by writer, batch and window) are skipped;
+    the keys of the others are committed together with their minutes.
     """
-    fresh = MX.dedupe_partials(partials)
-    if path_exists(spark, ledger_path):
-        fresh = fresh.join(read_ledger(spark, ledger_path, fresh), PARTIAL_KEY, "left_anti")
+    store = LayeredTable(spark, store_path)
+    applied = store.read("partials", PARTIAL_KEY_SCHEMA)
     with Staging(spark) as stage:
-        fresh = stage.table(fresh)
-        merge_minutes(spark, store_path, MX.rollup_partials(fresh))
-        record_partials(fresh, ledger_path)
-
-
-def record_partials(partials: DataFrame, ledger_path: str) -> None:
-    """Append applied partial keys to the ledger, partitioned by the window's day."""
-    keys = partials.select(*PARTIAL_KEY, TM.ts_day(F.col("window_start")).alias("date"))
-    keys.write.mode("append").partitionBy("date").parquet(ledger_path)
-
-
-def read_ledger(spark: SparkSession, ledger_path: str, partials: DataFrame) -> DataFrame:
-    """Ledger keys of the days the given partials fall on (other days are pruned)."""
-    days = partials.select(TM.ts_day(F.col("window_start")).alias("date")).distinct()
-    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).join(days, "date", "left_semi").select(*PARTIAL_KEY)
+        fresh = stage.table(MX.dedupe_partials(partials).join(applied, PARTIAL_KEY, "left_anti"))
+        minutes = MX.rollup_partials(fresh).select(*METRIC_COLUMNS)
+        store.add(name or store.next_name("partials"), minutes=minutes, partials=fresh.select(*PARTIAL_KEY))
 
 
 def seed_store(spark: SparkSession, store_path: str, docs: DataFrame) -> None:
     """Initialise a store from exported documents (a no-op once seeded)."""
-    if not path_exists(spark, store_path):
-        merge_minutes(spark, store_path, store_from_docs(docs), "seed")
+    merge_minutes(spark, store_path, store_from_docs(docs), "seed")
 
 
 def metric_upsert(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Stored documents plus window partials, merged additively and replay-safe."""
-    state = state_dir or dataset_path(spark, "metric_upsert", base_dir)
-    store, ledger = f"{state}/store", f"{state}/ledger"
+    """Stored documents plus window partials, merged additively and replay-safe.
+
+    ``state_dir`` holds the store between runs; without it each run starts a new one.
+    """
+    store = state_dir or fresh_path(spark, "metric-store")
     seed_store(spark, store, read_table(spark, base_dir, "metric_docs"))
-    apply_partials(spark, store, ledger, read_table(spark, base_dir, "window_partials"))
+    apply_partials(spark, store, read_table(spark, base_dir, "window_partials"))
     return metrics_as_docs(read_minutes(spark, store))
 
 
-def archive_upsert(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+def archive_upsert(spark: SparkSession, base_dir: str, state_dir: str | None = None, source: str = "archive") -> DataFrame:
     """Stored documents plus minutes backfilled from the change archive.
 
-    The archive's minutes are merged under a digest of their content, so a
-    second merge of the same archive changes nothing.
+    ``source`` names the archive: merging it again changes nothing, and another
+    archive needs another name.  ``state_dir`` is as in :func:`metric_upsert`.
     """
-    state = state_dir or dataset_path(spark, "archive_upsert", base_dir)
-    store = f"{state}/store"
+    store = state_dir or fresh_path(spark, "metric-store")
     seed_store(spark, store, read_table(spark, base_dir, "metric_docs"))
     archive = read_table(spark, base_dir, "change_archive")
-    delta = MX.minute_metrics_from_facts(C.archive_facts(archive)).select(*METRIC_COLUMNS)
-    merge_minutes(spark, store, delta)
+    merge_minutes(spark, store, MX.minute_metrics_from_facts(C.archive_facts(archive)), source)
     return metrics_as_docs(read_minutes(spark, store))
 
 
 # ------------------------------------------------------------ incremental runs
 
-OFFSET_COLUMNS = ["topic", "partition", "end_offset"]
+def committed_offsets(spark: SparkSession, state_dir: str) -> list[Row]:
+    """``topic, partition, end_offset`` that committed runs have read up to, one row per topic partition."""
+    offsets = LayeredTable(spark, state_dir).read("offsets", OFFSETS_SCHEMA)
+    return offsets.groupBy("topic", "partition").agg(F.max("end_offset").alias("end_offset")).collect()
 
 
-def committed_offsets(spark: SparkSession, state_dir: str) -> tuple[int, DataFrame | None]:
-    """The last committed run number and its end offsets per topic partition."""
-    commits = f"{state_dir}/commits"
-    if not path_exists(spark, commits):
-        return 0, None
-    c = spark.read.parquet(commits)
-    last = c.agg(F.max("run")).first()[0]
-    if last is None:
-        return 0, None
-    return int(last), c.where(F.col("run") == last).select(*OFFSET_COLUMNS)
+def beyond(offsets: list[Row]) -> Column:
+    """True for records after ``offsets``, in literals that a scan can skip files by."""
+    later = [(F.col("topic") != o.topic) | (F.col("partition") != o.partition) | (F.col("offset") > o.end_offset) for o in offsets]
+    return reduce(Column.__and__, later, F.lit(True))
 
 
-def run_incremental(spark: SparkSession, topic: DataFrame, state_dir: str) -> int:
-    """One scheduled run: read records beyond the committed offsets, merge their minutes.
+def run_incremental(spark: SparkSession, topic: DataFrame, state_dir: str) -> bool:
+    """One scheduled run: read records beyond the committed offsets and add their minutes.
 
-    The run's end offsets are the topic's current maximum per partition.
-    The minute delta is merged under the tag of the run number, then the
-    offsets are committed.  A run that fails before its commit is repeated
-    under the same number, so a landed write is not applied twice.
+    Minutes, rejected values and end offsets are committed together.  A run
+    that fails before is repeated as a whole, with what the topic holds by then.
+    Returns False if there was nothing new.
     """
-    last_run, prev = committed_offsets(spark, state_dir)
-    run = last_run + 1
-    with Staging(spark) as stage:
-        ends = stage.table(topic.groupBy("topic", "partition").agg(F.max("offset").alias("end_offset")))
-        new = topic.join(ends, ["topic", "partition"]).where(F.col("offset") <= F.col("end_offset")).drop("end_offset")
-        if prev is not None:
-            start = prev.withColumnRenamed("end_offset", "_start")
-            new = new.join(start, ["topic", "partition"], "left").where(
-                F.col("_start").isNull() | (F.col("offset") > F.col("_start"))
-            ).drop("_start")
-        C.topic_rejects(new).write.mode("overwrite").parquet(f"{state_dir}/quarantine/run={run}")
-        delta = MX.minute_metrics_from_facts(C.topic_facts(new)).select(*METRIC_COLUMNS)
-        merge_minutes(spark, f"{state_dir}/table", delta, f"run-{run}")
-        if prev is not None:
-            ends = ends.unionByName(prev).groupBy("topic", "partition").agg(F.max("end_offset").alias("end_offset"))
-        ends.withColumn("run", F.lit(run)).write.mode("append").parquet(f"{state_dir}/commits")
-    return run
-
-
-def incremental_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_minutes(spark, f"{state_dir}/table")
+    table = LayeredTable(spark, state_dir)
+    new = topic.where(beyond(committed_offsets(spark, state_dir)))
+    ends = new.groupBy("topic", "partition").agg(F.max("offset").alias("end_offset")).collect()
+    if not ends:
+        return False
+    new = new.where(~beyond(ends))  # what arrives from now on is left to the next run
+    return table.add(
+        table.next_name("run"),
+        minutes=MX.minute_metrics_from_facts(C.topic_facts(new)).select(*METRIC_COLUMNS),
+        rejects=C.topic_rejects(new),
+        offsets=spark.createDataFrame(ends, OFFSETS_SCHEMA),
+    )
 
 
 # ------------------------------------------------------------ late repair
@@ -261,8 +200,8 @@ def late_backfill_table(
     """Add to a streamed minute table the kept changes the stream did not count.
 
     The missing part per minute is the batch metric table of the whole topic
-    minus the streamed table (counters and per-domain counts).  It is merged
-    into the touched days only; rerunning finds nothing missing.  Given the
+    minus the streamed table (counters and per-domain counts).  It is added
+    as a layer of its own; rerunning finds nothing missing.  Given the
     facts landed by ``land_changes`` as ``changes``, the repair reads those
     narrow columns instead of parsing every message again.
     """
@@ -279,7 +218,7 @@ def late_backfill_table(
         "dt", *COUNTER_COLUMNS,
         F.map_filter("domain_count", lambda _k, v: v != 0).alias("domain_count"),
     ).where((F.col("change_count") != 0) | (F.size("domain_count") > 0) | (F.col("bytes_changed") != 0))
-    merge_minutes(spark, table_path, missing)
+    merge_minutes(spark, table_path, missing, LayeredTable(spark, table_path).next_name("repair"))
     return read_minutes(spark, table_path)
 
 

@@ -6,62 +6,60 @@ from pyspark.sql import DataFrame, SparkSession
 
 from editpulse.operators import metrics as MX
 from editpulse.plans import store as ST
-from editpulse.schema import METRIC_COLUMNS
-from editpulse.session import Staging
-from editpulse.sources.store import path_exists
 from editpulse.streaming.metrics_stream import start_with_state_partitions, window_partials_stream
 
 
-def minute_rollup_stream(spark: SparkSession, partial_stream: DataFrame, table_path: str, ledger_path: str, checkpoint: str):
+def merge_name(spark: SparkSession, checkpoint: str, epoch: int) -> str:
+    """Names a micro-batch by the stream's id, which its checkpoint keeps over restarts, and its epoch."""
+    stream = spark.read.schema("id string").json(f"{checkpoint}/metadata").first()["id"]
+    return f"stream-{stream}-{epoch}"
+
+
+def minute_rollup_stream(spark: SparkSession, partial_stream: DataFrame, table_path: str, checkpoint: str,
+                         trigger: dict | None = None):
     """Roll appended window partials into the minute table as they arrive.
 
-    Each micro-batch drops partials already applied (ledger of writer, batch
-    and window keys, also across micro-batches), merges the rest into the
-    touched days under the micro-batch's tag and then records them.  A
-    re-executed micro-batch finds its days tagged and adds nothing.  No
-    partial is dropped for lateness: partials of closed windows are final.
+    Each micro-batch adds the partials that no earlier one holds, and commits
+    their keys with them, so replayed partials and re-executed micro-batches
+    add nothing.  No partial is dropped for lateness: partials of closed windows
+    are final.  By default the stream ends once it has read what is there, and
+    the minutes are returned; with another ``trigger``, such as
+    ``{"processingTime": "10 seconds"}``, the running query is.
     """
     def apply(batch: DataFrame, epoch: int) -> None:
-        fresh = MX.dedupe_partials(batch)
-        if path_exists(spark, ledger_path):
-            fresh = fresh.join(ST.read_ledger(spark, ledger_path, fresh), ST.PARTIAL_KEY, "left_anti")
-        with Staging(spark) as stage:
-            fresh = stage.table(fresh)
-            ST.merge_minutes(spark, table_path, MX.rollup_partials(fresh), f"epoch-{epoch}")
-            ST.record_partials(fresh, ledger_path)
+        ST.apply_partials(spark, table_path, batch, merge_name(spark, checkpoint, epoch))
 
-    query = (
-        partial_stream.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = partial_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    query = writer.trigger(**trigger or {"availableNow": True}).start()
+    if trigger:
+        return query
     query.awaitTermination()
     return ST.read_minutes(spark, table_path)
 
 
 def stream_metric_upsert(spark: SparkSession, topic_stream: DataFrame, store_path: str, checkpoint: str, docs: DataFrame,
-                         state_partitions: int | None = None):
+                         state_partitions: int | None = None, trigger: dict | None = None):
     """The live path: each micro-batch's closed windows added into the stored minutes.
 
-    The store is seeded from exported documents; every micro-batch's closed
-    windows are rolled to minute totals and merged into the touched days
-    under the micro-batch's tag, so a restart re-executing an epoch adds
-    nothing twice.
+    The store is seeded from exported documents.  Each micro-batch is merged
+    under a name of its own, so a restart that executes it again adds nothing
+    twice.  ``trigger`` is as in :func:`minute_rollup_stream`.
     """
     ST.seed_store(spark, store_path, docs)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        minutes = MX.rollup_metrics(batch, ["dt"], sanitize=False).select(*METRIC_COLUMNS)
-        ST.merge_minutes(spark, store_path, minutes, f"epoch-{epoch}")
+        minutes = MX.rollup_metrics(batch, ["dt"], sanitize=False)
+        ST.merge_minutes(spark, store_path, minutes, merge_name(spark, checkpoint, epoch))
 
     writer = (
         window_partials_stream(topic_stream)
         .writeStream.outputMode("append")
         .foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**trigger or {"availableNow": True})
     )
     query = start_with_state_partitions(writer, spark, state_partitions)
+    if trigger:
+        return query
     query.awaitTermination()
     return ST.read_minutes(spark, store_path)

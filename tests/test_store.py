@@ -1,5 +1,8 @@
 """The minute store: additive merges, replay safety, incremental runs, repair."""
 
+import datetime as dt
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from editpulse.operators import metrics as MX
@@ -19,10 +22,69 @@ def table_rows(df):
 def test_merge_twice_adds_once(spark, scratch):
     minutes = topic_minute_metrics(topic_df(spark, GOLDEN))
     path = f"{scratch}/table"
-    ST.merge_minutes(spark, path, minutes)
-    once = table_rows(ST.read_minutes(spark, path))
-    ST.merge_minutes(spark, path, minutes)
-    assert table_rows(ST.read_minutes(spark, path)) == once == table_rows(minutes)
+    assert ST.merge_minutes(spark, path, minutes, "first")
+    for i in range(10):
+        ST.merge_minutes(spark, path, minutes.limit(0), f"other-{i}")
+    assert not ST.merge_minutes(spark, path, minutes, "first")
+    assert table_rows(ST.read_minutes(spark, path)) == table_rows(minutes)
+
+
+def test_equal_merges_of_different_names_all_count(spark, scratch):
+    minutes = topic_minute_metrics(topic_df(spark, GOLDEN))
+    for _ in range(3):
+        ST.merge_minutes(spark, scratch, minutes)
+    got = {r.dt: r.change_count for r in ST.read_minutes(spark, scratch).collect()}
+    assert got == {r.dt: 3 * r.change_count for r in minutes.collect()}
+
+
+def test_compaction_keeps_totals_and_names(spark, scratch):
+    minutes = topic_minute_metrics(topic_df(spark, GOLDEN))
+    ST.merge_minutes(spark, scratch, minutes, "a")
+    ST.merge_minutes(spark, scratch, minutes, "b")
+    before = table_rows(ST.read_minutes(spark, scratch))
+    for _ in range(2):
+        ST.compact_minutes(spark, scratch)
+        assert table_rows(ST.read_minutes(spark, scratch)) == before
+    assert not ST.merge_minutes(spark, scratch, minutes, "a")
+    ST.merge_minutes(spark, scratch, minutes, "c")
+    ST.compact_minutes(spark, scratch)
+    got = {r.dt: r.change_count for r in ST.read_minutes(spark, scratch).collect()}
+    assert got == {r.dt: 3 * r.change_count for r in minutes.collect()}
+
+
+def lose_last_commit(path):
+    """Leave the state of a merge that wrote its layer but crashed before its commit."""
+    max(Path(path, "commits").glob("0*")).unlink()
+
+
+def partials_df(spark, *rows):
+    """Window partials of one writer: (batch_id, second, changes)."""
+    at = lambda second: dt.datetime(2026, 3, 1, 0, 0, second)
+    schema = f"{ST.PARTIAL_KEY_SCHEMA}, {ST.MINUTES_SCHEMA}"
+    return spark.createDataFrame([("w", b, at(s), at(0), n, n, 0, n, {"a": n}) for b, s, n in rows], schema)
+
+
+def test_later_partials_with_equal_counts_are_added(spark, scratch):
+    ST.apply_partials(spark, scratch, partials_df(spark, (1, 0, 1)))
+    ST.apply_partials(spark, scratch, partials_df(spark, (1, 0, 1), (2, 10, 1)))
+    assert [r.change_count for r in ST.read_minutes(spark, scratch).collect()] == [2]
+
+
+def test_partials_after_a_lost_commit_and_new_arrivals(spark, scratch):
+    ST.apply_partials(spark, scratch, partials_df(spark, (1, 0, 1)))
+    ST.apply_partials(spark, scratch, partials_df(spark, (1, 0, 1), (2, 10, 2)))
+    lose_last_commit(scratch)
+    ST.apply_partials(spark, scratch, partials_df(spark, (1, 0, 1), (2, 10, 2), (3, 20, 3)))
+    assert [r.change_count for r in ST.read_minutes(spark, scratch).collect()] == [6]
+
+
+def test_half_finished_seed_is_written_again(spark, sf001, scratch):
+    docs = read_table(spark, sf001, "metric_docs")
+    ST.seed_store(spark, scratch, docs.limit(3))
+    lose_last_commit(scratch)
+    ST.seed_store(spark, scratch, docs)
+    total = lambda df, column: df.agg(F.sum(column)).first()[0]
+    assert total(ST.read_minutes(spark, scratch), "change_count") == total(docs, "count")
 
 
 def test_merges_add_counters_and_keys(spark, scratch):
@@ -61,19 +123,36 @@ def test_incremental_runs_equal_one_batch(spark, sf001, scratch):
         snap = topic if cut is None else topic.where(F.col("offset") <= cut)
         ST.run_incremental(spark, snap, scratch)
     ST.run_incremental(spark, topic, scratch)
-    assert table_rows(ST.incremental_table(spark, scratch)) == table_rows(topic_minute_metrics(topic))
+    assert table_rows(ST.read_minutes(spark, scratch)) == table_rows(topic_minute_metrics(topic))
 
 
-def test_incremental_rerun_after_lost_commit(spark, scratch):
+def test_incremental_rerun_after_lost_commit_reads_what_came_since(spark, scratch):
     topic = topic_df(spark, GOLDEN)
     ST.run_incremental(spark, topic, scratch)
-    # the next run's write lands but its commit is lost: the run is repeated
-    more = topic.unionByName(topic_df(spark, [{"timestamp": T0 + 5, "server_name": "x"}], start_offset=100))
-    last, prev = ST.committed_offsets(spark, scratch)
-    new = more.where(F.col("offset") >= 100)
-    ST.merge_minutes(spark, f"{scratch}/table", topic_minute_metrics(new), f"run-{last + 1}")
-    ST.run_incremental(spark, more, scratch)
-    assert table_rows(ST.incremental_table(spark, scratch)) == table_rows(topic_minute_metrics(more))
+    for offset in (100, 200):  # the topic grows again before the retry
+        topic = topic.unionByName(topic_df(spark, [{"timestamp": T0 + 5, "server_name": "x"}], start_offset=offset))
+        ST.run_incremental(spark, topic, scratch)
+        if offset == 100:
+            lose_last_commit(scratch)
+    assert not ST.run_incremental(spark, topic, scratch)
+    assert table_rows(ST.read_minutes(spark, scratch)) == table_rows(topic_minute_metrics(topic))
+
+
+def test_incremental_runs_push_offsets_to_the_scan(spark, sf001, scratch):
+    topic = read_table(spark, sf001, "topic_records")
+    ST.run_incremental(spark, topic.where("offset <= 2000"), scratch)
+    new = topic.where(ST.beyond(ST.committed_offsets(spark, scratch)))
+    pushed = new._jdf.queryExecution().executedPlan().toString().split("PushedFilters")[1]
+    assert "GreaterThan(offset," in pushed
+    assert new.count() == topic.where("offset > 2000").count()
+
+
+def test_equal_repairs_are_all_made(spark, scratch):
+    events = [{"timestamp": T0 + 5, "server_name": "x"}] * 3
+    ST.merge_minutes(spark, scratch, topic_minute_metrics(topic_df(spark, events[:1])))
+    for n in (2, 3):
+        topic = topic_df(spark, events[:n])
+        assert table_rows(ST.late_backfill_table(spark, topic, scratch)) == table_rows(topic_minute_metrics(topic))
 
 
 def test_late_backfill_completes_a_streamed_table(spark, scratch):
@@ -116,8 +195,6 @@ def test_merge_of_nothing_leaves_a_readable_table(spark, scratch):
 
 
 def test_partial_violations_finds_a_faulty_writer(spark, scratch):
-    import datetime as dt
-
     # made-up partials: one consistent, one whose histogram was doubled, one replayed copy
     t = dt.datetime(2026, 3, 1, 0, 0, 10)
     rows = [

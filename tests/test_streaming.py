@@ -119,7 +119,7 @@ def test_rollup_stream_ignores_replayed_partials(spark, scratch):
     df.write.parquet(f"{src}/a")
     df.limit(1).write.parquet(f"{src}/b")  # a replayed batch, arriving later
     stream = spark.readStream.schema(df.schema).option("recursiveFileLookup", "true").parquet(src)
-    out = SS.minute_rollup_stream(spark, stream, f"{scratch}/table", f"{scratch}/ledger", f"{scratch}/ckpt").collect()
+    out = SS.minute_rollup_stream(spark, stream, f"{scratch}/table", f"{scratch}/ckpt").collect()
     assert len(out) == 1
     r = out[0]
     assert (r.change_count, r.human_count, r.bot_count, r.bytes_changed) == (6, 5, 1, 16)
@@ -168,7 +168,7 @@ def test_rollup_stream_restart_counts_once(spark, scratch):
     df = spark.createDataFrame(rows, schema).withColumn("date", F.to_date("dt"))
     src = f"{scratch}/partials"
     stream = lambda: spark.readStream.schema(df.schema).option("recursiveFileLookup", "true").parquet(src)
-    args = (f"{scratch}/table", f"{scratch}/ledger", f"{scratch}/ckpt")
+    args = (f"{scratch}/table", f"{scratch}/ckpt")
     df.limit(1).write.parquet(f"{src}/a")
     SS.minute_rollup_stream(spark, stream(), *args)
     df.write.parquet(f"{src}/b")  # the first partial again (a replay) plus a new one
@@ -177,6 +177,17 @@ def test_rollup_stream_restart_counts_once(spark, scratch):
     assert out == {utc(T0): 2, utc(T0 + 60): 1}
 
 
+def test_new_checkpoint_over_an_old_store_adds_its_partials(spark, scratch):
+    schema = ("writer_id string, batch_id bigint, window_start timestamp, dt timestamp, change_count bigint, "
+              "human_count bigint, bot_count bigint, bytes_changed bigint, domain_count map<string,bigint>")
+    for n in (1, 2):
+        df = spark.createDataFrame([("w", n, utc(T0), utc(T0), 1, 1, 0, 1, {"a": 1})], schema)
+        df.write.parquet(f"{scratch}/partials-{n}")
+        stream = spark.readStream.schema(schema).parquet(f"{scratch}/partials-{n}")
+        out = SS.minute_rollup_stream(spark, stream, f"{scratch}/table", f"{scratch}/checkpoint-{n}")
+        assert [r.change_count for r in out.collect()] == [n]
+
+
 def test_compact_the_stream_sink(spark, ft):
     from editpulse.plans.store import compact_partials
 
