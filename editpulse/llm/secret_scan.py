@@ -2,12 +2,16 @@
 
 Two models hold how often each character follows another, one in random
 strings and one in ordinary identifiers.  Their log-likelihood ratio, summed over
-a string, tells which kind it belongs to.
+a string, tells which kind it belongs to.  Both are trained from a small table of
+labelled strings, never from the texts to be scanned: secrets among those would
+teach the models that their own characters are ordinary.
 """
 
 from __future__ import annotations
 
 import math
+from base64 import b32encode, b64encode, urlsafe_b64encode
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +32,36 @@ RANDOM_RATIO = 12.0
 # Random strings may hold any pair of characters, so their model starts from this many evenly spread ones.
 EVEN_PAIRS = 1000.0
 
+# Words of ordinary identifiers; the default labelled strings are built from them.
+WORDS = """
+    access account action active address after amount answer archive array author available background balance because before between
+    block branch browser buffer build button cache calendar category change channel character check child choose class client close
+    collection column command comment common company complete config connection content context control copy country create current
+    customer database default delete description design device directory display document domain double download driver dynamic
+    east edit element email empty enable engine equal error event example exchange execute export extension factory failure feature
+    field figure file filter find first folder format forward function general generate global graph group handler header height
+    history holder image import index information initial input insert instance interface internal invalid issue item job journal
+    keyboard knowledge label language last layer layout length level library limit link list listener local location login lookup
+    machine manager market matrix maximum member memory message method minimum model module monitor month name native network next
+    normal notification number object office offset only open operation option order output owner package page parameter parent
+    path pattern payment people picture player point policy position previous price primary private process product profile project
+    property protocol provider public python quality query question queue quick range reader record reference region register release
+    remove report request required reset resource response result return review right rule sample schedule school science screen
+    search second section select sequence server service session setting shared short signal simple size socket software source
+    special standard start state static status storage string student style subject success summary support switch symbol system
+    table target task template test text theme thread time title tools total trade transaction transfer tree type unit university
+    update upload user utility validation value variable vector version video view visible volume warning watch water weather website
+    week weight widget width window without word work world wrapper write xml year young zero zone
+    abschnitt anwendung arbeit aufgabe ausgabe beschreibung bezeichnung datenschutz einstellung entwicklung ergebnis flughafen
+    freundschaft geschwindigkeit gesellschaft gesundheit haushalt jahrhundert kraftfahrzeug krankenhaus landwirtschaft nachricht
+    rechtschreibung schifffahrt sicherheit verantwortlich verpflichtung versicherung verwaltung wahrscheinlich wirtschaft
+    wissenschaft zeitschrift zusammenarbeit zwischen
+    aujourd beaucoup changement chercheur environnement fonctionnement gouvernement heureusement jeunesse lequel lieux maintenant
+    nouvelle ouvrage peinture quelque travail utilisateur voyageur
+    actualmente archivo ayuntamiento biblioteca ciudadanos conocimiento desarrollo espacio funcionamiento hijos jugadores lenguaje
+    naturaleza querido respuesta seguridad trabajador universidad
+""".split()
+
 SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
@@ -111,16 +145,26 @@ def _judge(found: DataFrame, model: list[float]) -> DataFrame:
     return found.withColumn("_secrets", F.array_sort(F.concat("_known", added))).drop("_known", "_candidates")
 
 
-def labelled_strings(docs: DataFrame) -> DataFrame:
-    """Training samples from a corpus: values in known formats are random, other long strings ordinary."""
-    labelled = lambda column, random: F.transform(column, lambda s: F.struct(s["value"].alias("value"), F.lit(random).alias("random")))
-    return with_candidates(docs.select("text")).select(F.inline(F.concat(labelled("_known", True), labelled("_candidates", False))))
+def default_samples(spark: SparkSession) -> DataFrame:
+    """Labelled strings: ordinary names, paths, dates, numbers and rules, and digests in the usual encodings."""
+    ordinary = [c * 60 for c in ALPHABET] + ["+" + line * (i % 9 + 2) + "+" + line * (i % 7 + 2) + "+" for line in "-=" for i in range(60)]
+    ordinary += [ALPHABET[:26], ALPHABET[26:52], ALPHABET[52:62]] + [str(7**i) for i in range(20, 120)]
+    for i, first in enumerate(WORDS):
+        second, third = WORDS[(7 * i + 3) % len(WORDS)], WORDS[(11 * i + 5) % len(WORDS)]
+        words, titles = [first, second, third], [first.title(), second.title(), third.title()]
+        ordinary += [*(mark.join(words) for mark in ("", "_", "-", "/")), "_".join(words).upper(), "-".join(words).upper(), "".join(titles), "".join([first, *titles[1:]])]
+        day = f"{1990 + i % 40}-{i % 12 + 1:02}-{i % 28 + 1:02}"
+        ordinary += [f"/{titles[0]}_{second}/{day.replace('-', '/')}/{third}-{i}", f"{first}={37 * i}", f"{first}={second}", f"{first}{i % 10}_{second}-{i % 100}", f"{day}T{i % 24:02}-{i % 60:02}_{7919 * i}"]
+    digests = [sha256(str(i).encode()).digest() for i in range(200)]
+    random = [text for d in digests for text in (d.hex(), d.hex().upper(), *(encode(d).decode().rstrip("=") for encode in (b64encode, urlsafe_b64encode, b32encode)))]
+    rows = [(value, False) for value in ordinary] + [(value, True) for value in random]
+    return spark.createDataFrame(rows, "value string, random boolean").coalesce(1)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number and places of secrets in every document, with models trained on all documents."""
+    """Number and places of secrets in every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    found = scan(docs, train(labelled_strings(docs)))
+    found = scan(docs, train(default_samples(spark)))
     known = F.filter("_secrets", lambda s: s["order"] < len(FORMATS))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     counts = [F.size(F.filter("_secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind, *_ in FORMATS]
