@@ -33,7 +33,11 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NUMBER = re.compile(r"[0-9](?:[ ().-]{0,2}[0-9]){6,}")
 SAME_DIGITS = 7
 # Weight of the link between such mentions. Two numbers end alike by chance once in ten million times.
-SAME_ENDING = 8.0
+SAME_ENDING = SAME_DIGITS * float(np.log(10))
+# The least odds of a label, however many numbers of that length are none. One link to a known number overcomes it.
+RAREST = 1e-3
+# Log-potential of the other labels of a known number, which no number of links outweighs.
+IMPOSSIBLE = -1e9
 # A number counts as personal from this probability on.
 CERTAIN = 0.9
 
@@ -92,11 +96,20 @@ def mentions(text: str, spans: list[Span]) -> list[tuple[int, int, int, str]]:
 
 
 def links(numbers: list[tuple[int, int, int, str]]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """Neighbours in the text, and each number with the last one that ended in the same digits."""
-    last, distant = {}, []
+    """Neighbours in the text, and distant mentions that end in the same digits.
+
+    Each is linked to the first in a known format, so that evidence does not fade
+    from mention to mention, or to the one before it if none is known.
+    """
+    known, last, distant = {}, {}, []
+    for i, (*_, label, digits) in enumerate(numbers):
+        if label:
+            known.setdefault(digits[-SAME_DIGITS:], i)
     for i, (*_, digits) in enumerate(numbers):
-        if (key := digits[-SAME_DIGITS:]) in last:
-            distant.append((last[key], i))
+        key = digits[-SAME_DIGITS:]
+        other = known.get(key, last.get(key, i))
+        if other != i:
+            distant.append((other, i))
         last[key] = i
     return [(i, i + 1) for i in range(len(numbers) - 1)], distant
 
@@ -125,8 +138,10 @@ def train(docs: DataFrame) -> dict:
     counts = defaultdict(int, docs.select("text").mapInArrow(count, "what string, n bigint").groupBy("what").agg(F.sum("n")).collect())
     near = float(np.clip(np.log((counts["near:1"] + 1) / (counts["near:0"] + 1)), 0, 2))
     # A length alone never makes a number personal: no label is likelier than none.
-    usual = [[np.log((counts[f"{n}:{label}"] + 0.1) / (counts[f"{n}:0"] + 0.1)) for label in range(4)] for n in range(21)]
-    return {"near": near, "lengths": np.minimum(usual, 0.0)}
+    odds = [[counts[f"{n}:{label}"] / max(counts[f"{n}:0"], 1) for label in range(4)] for n in range(21)]
+    lengths = np.log(np.clip(odds, RAREST, 1.0))
+    lengths[:, 0] = 0.0
+    return {"near": near, "lengths": lengths}
 
 
 def propagate(own: np.ndarray, pairs: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -160,7 +175,7 @@ def personal_spans(text: str, model: dict) -> tuple[list[Span], list[Span]]:
     near, distant = links(numbers)
     if not distant or all(label for *_, label, _ in numbers):
         return known, known
-    own = np.array([model["lengths"][shape(d)] if not label else np.where(np.arange(4) == label, 0.0, -30.0) for *_, label, d in numbers])
+    own = np.array([model["lengths"][shape(d)] if not label else np.where(np.arange(4) == label, 0.0, IMPOSSIBLE) for *_, label, d in numbers])
     weights = np.array([model["near"]] * len(near) + [SAME_ENDING] * len(distant))
     chances = propagate(own, np.array(near + distant), weights)
     best = chances[:, 1:].argmax(axis=1) + 1

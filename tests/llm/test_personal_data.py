@@ -56,3 +56,17 @@ def test_documents(spark):
     want = "Call <phone> or write to <email>. Once more: <phone>, order 9807915762804491 of 2024."
     assert {r.doc_id: (r.text, r.n_chars) for r in masked.collect()} == {1: (want, len(want)), None: (want, len(want)), 2: (None, None), 3: ("", 0), 4: rows[3][1:3]}
     assert pd.mask_personal_data(docs.limit(0)).count() == 0
+
+
+def test_other_spellings_in_a_large_corpus(spark):
+    """Plain numbers in other documents, however many, do not hide another spelling of a known one.  All are made up."""
+    many = TEXT + " Or 217.555.7713 again." * 40
+    docs = spark.createDataFrame([(1, TEXT), (2, many)], "doc_id bigint, text string")
+    plain = spark.range(10, 20_010).selectExpr("id AS doc_id", "concat('part ', 2000000000 + id * 7919, ' in stock') AS text")
+    model = pd.train(docs.union(plain))
+    for near in (model["near"], 0.0, 2.0):
+        got = {r.doc_id: r.spans for r in pd.find_personal_data(docs, model | {"near": near}).collect()}
+        assert [TEXT[s.start : s.end] for s in got[1]] == ["+1 (217) 555-7713", "jo@mail.example.com", "217.555.7713"]
+        assert sum(many[s.start : s.end] == "217.555.7713" for s in got[2]) == 41
+    between = "Parts 2000007919, 217.555.7713 and 2000015838. Call +1 (217) 555-7713."
+    assert len(pd.personal_spans(between, model | {"near": 2.0})[1]) == 2
