@@ -173,8 +173,10 @@ def personal_spans(text: str, model: dict) -> tuple[list[Span], list[Span]]:
         return known, known  # without a known number no other one can become likely
     numbers = mentions(text, known)
     near, distant = links(numbers)
-    if not distant or all(label for *_, label, _ in numbers):
+    if all(label for *_, label, _ in numbers):
         return known, known
+    if not distant and 2 * model["near"] < np.log(CERTAIN / (1 - CERTAIN)):
+        return known, known  # two neighbours alone can't make a number certain
     own = np.array([model["lengths"][shape(d)] if not label else np.where(np.arange(4) == label, 0.0, IMPOSSIBLE) for *_, label, d in numbers])
     weights = np.array([model["near"]] * len(near) + [SAME_ENDING] * len(distant))
     chances = propagate(own, np.array(near + distant), weights)

@@ -70,3 +70,14 @@ def test_other_spellings_in_a_large_corpus(spark):
         assert sum(many[s.start : s.end] == "217.555.7713" for s in got[2]) == 41
     between = "Parts 2000007919, 217.555.7713 and 2000015838. Call +1 (217) 555-7713."
     assert len(pd.personal_spans(between, model | {"near": 2.0})[1]) == 2
+
+
+def test_neighbours_count_without_repeated_numbers():
+    """A number between two phones has the same label whether or not unrelated numbers repeat.  All are made up."""
+    lengths = np.zeros((21, 4))
+    lengths[:, 1:3] = np.log(pd.RAREST)
+    text = "+1 (217) 555-7713, 217 555 8824, +1 (217) 555-9935"
+    for near, n in ((0.0, 2), (1.0, 2), (1.3, 3), (2.0, 3)):
+        for rest in ("", " and words" * 30 + " 12345678" + " and words" * 30 + " 12345678"):
+            spans = pd.personal_spans(text + rest, {"near": near, "lengths": lengths})[1]
+            assert sum(end <= len(text) for _, _, end in spans) == n, (near, rest)
