@@ -1,10 +1,14 @@
-"""Personal data in texts: known formats, and numbers that resemble them elsewhere in the document.
+"""Personal data in texts: known formats, and what resembles them elsewhere in the document.
 
 Known formats are mail addresses, IP addresses, payment cards and phone numbers.
 A skip-chain conditional random field labels the other numbers.  Its nodes are
 the numbers of a document; neighbours in the text are linked, and so are distant
 mentions that end in the same digits.  Loopy message passing then lets a number
 written in another way take the label that its other mentions have.
+
+Mail addresses spelled out ("jo (at) example dot com") have no neighbours in that
+field.  Their only link is to the same address in the known format, which settles
+their label without message passing.
 """
 
 from __future__ import annotations
@@ -25,6 +29,11 @@ KINDS = ["email", "ip", "card", "phone"]
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+# An @ and a dot as people write them to hide an address from programs.
+AT = re.compile(r" {0,3}(?:[(\[{<] {0,3}(?:at|@) {0,3}[)\]}>]|(?<= )at(?= )|@) {0,3}", re.IGNORECASE)
+DOT = r"(?:\.| {0,3}[(\[{<] {0,3}(?:dot|\.) {0,3}[)\]}>] {0,3}| {1,3}dot {1,3})"
+SPELLED_DOMAIN = re.compile(rf"[A-Za-z0-9-]+(?:{DOT}[A-Za-z0-9-]+)+", re.IGNORECASE)
+SPELLED_DOT = re.compile(DOT, re.IGNORECASE)
 DIGITS = re.compile("[0-9]+")
 IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile("[0-9](?:[ -]?[0-9])+")
@@ -83,6 +92,22 @@ def known_formats(text: str) -> list[Span]:
     return sorted(spans)
 
 
+def spelled_addresses(text: str, known: list[Span]) -> list[Span]:
+    """Other spellings of the mail addresses among ``known``: same local part and domain, in any case."""
+    addresses = {text[s:e].lower() for s, kind, e in known if kind == 0}
+    taken = {s for s, kind, _ in known if kind == 0}
+    spans, end = [], 0
+    for at in AT.finditer(text) if addresses else ():
+        start = at.start()
+        while start > end and text[start - 1] in LOCAL:
+            start -= 1
+        domain = SPELLED_DOMAIN.match(text, at.end()) if start < at.start() and start not in taken else None
+        if domain and f"{text[start:at.start()]}@{SPELLED_DOT.sub('.', domain[0])}".lower() in addresses:
+            end = domain.end()
+            spans.append((start, 0, end))
+    return spans
+
+
 def mentions(text: str, spans: list[Span]) -> list[tuple[int, int, int, str]]:
     """Numbers in order: start, end, label (0: no known format) and digits."""
     found = [(s, e, kind, "".join(DIGITS.findall(text[s:e]))) for s, kind, e in spans if kind]
@@ -167,22 +192,26 @@ def propagate(own: np.ndarray, pairs: np.ndarray, weights: np.ndarray) -> np.nda
 
 
 def personal_spans(text: str, model: dict) -> tuple[list[Span], list[Span]]:
-    """Spans in known formats, and those with the random field's added."""
+    """Spans in known formats, and those with other spellings of addresses and the random field's numbers added."""
     known = known_formats(text)
+    return known, sorted(known + spelled_addresses(text, known) + likely_numbers(text, known, model))
+
+
+def likely_numbers(text: str, known: list[Span], model: dict) -> list[Span]:
+    """Numbers outside the known formats that the random field labels."""
     if not any(kind for _, kind, _ in known):
-        return known, known  # without a known number no other one can become likely
+        return []  # without a known number no other one can become likely
     numbers = mentions(text, known)
     near, distant = links(numbers)
     if all(label for *_, label, _ in numbers):
-        return known, known
+        return []
     if not distant and 2 * model["near"] < np.log(CERTAIN / (1 - CERTAIN)):
-        return known, known  # two neighbours alone can't make a number certain
+        return []  # two neighbours alone can't make a number certain
     own = np.array([model["lengths"][shape(d)] if not label else np.where(np.arange(4) == label, 0.0, IMPOSSIBLE) for *_, label, d in numbers])
     weights = np.array([model["near"]] * len(near) + [SAME_ENDING] * len(distant))
     chances = propagate(own, np.array(near + distant), weights)
     best = chances[:, 1:].argmax(axis=1) + 1
-    added = [(s, int(best[i]), e) for i, (s, e, label, _) in enumerate(numbers) if not label and chances[i, best[i]] >= CERTAIN]
-    return known, sorted(known + added)
+    return [(s, int(best[i]), e) for i, (s, e, label, _) in enumerate(numbers) if not label and chances[i, best[i]] >= CERTAIN]
 
 
 def mask(text: str, spans: list[Span]) -> str:

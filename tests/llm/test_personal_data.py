@@ -81,3 +81,19 @@ def test_neighbours_count_without_repeated_numbers():
         for rest in ("", " and words" * 30 + " 12345678" + " and words" * 30 + " 12345678"):
             spans = pd.personal_spans(text + rest, {"near": near, "lengths": lengths})[1]
             assert sum(end <= len(text) for _, _, end in spans) == n, (near, rest)
+
+
+def test_addresses_spelled_out():
+    """Other spellings of an address that the text has in full are personal too.  All are made up."""
+    model = {"near": 0.0, "lengths": np.zeros((21, 4))}
+    spellings = ["jo (at) mail.example.com", "Jo[AT]mail[dot]example[dot]com", "jo at mail dot example dot com", "jo @ mail.example.com", "jo@mail (dot) example.com"]
+    for spelling in spellings:
+        for text in (f"Write to {spelling}. Or jo@mail.example.com, now.", f"jo@mail.example.com at home, {spelling}"):
+            known, spans = pd.personal_spans(text, model)
+            assert len(known) == 1
+            assert pd.mask(text, spans) == text.replace(spelling, "<email>").replace("jo@mail.example.com", "<email>")
+        for text in (f"Write to {spelling}.", f"{spelling}, not al@mail.example.com or jo@example.com"):
+            known, spans = pd.personal_spans(text, model)
+            assert known == spans
+    for part in (" ", "a", " at ", "a at a.", "(at)", "a dot ", "a@", "@ "):  # long texts take no longer than their length asks for
+        pd.personal_spans("jo@mail.example.com " + part * 50_000, model)
