@@ -51,15 +51,15 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id`` and ``print`` (the fingerprint as a signed number) of each row."""
+    """``doc_id``, ``version`` (a hash of the text) and ``print`` (the fingerprint as a signed number) of each row."""
 
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices_by_bytes(batch):
                 prints = np.array([fingerprint(t.as_py(), shingle_words) for t in part.column("text")], np.uint64)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), pa.array(prints.view(np.int64))], ["doc_id", "print"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), part.column("version"), pa.array(prints.view(np.int64))], ["doc_id", "version", "print"])
 
-    return docs.select("doc_id", "text").mapInArrow(hash_texts, "doc_id bigint, print bigint")
+    return docs.select("doc_id", F.xxhash64("text").alias("version"), "text").mapInArrow(hash_texts, "doc_id bigint, version bigint, print bigint")
 
 
 def gray_rank(value: Column) -> Column:
@@ -197,6 +197,17 @@ def components(links: DataFrame) -> DataFrame:
         before = state
 
 
+def print_groups(prints: DataFrame, bits: int) -> DataFrame:
+    """``print, first, group`` for each distinct fingerprint of ``prints(doc_id, version, print)``.
+
+    ``first`` is the smallest ``doc_id, version`` that has it, null if no row has
+    an id.  Fingerprints are the nodes, as one ``doc_id`` may come with several texts.
+    """
+    distinct = prints.groupBy("print").agg(F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "version"))).alias("first"))
+    found = components(near_links(distinct.where("first IS NOT NULL").select(F.col("print").alias("node"), "print"), bits))
+    return distinct.join(found.withColumnRenamed("node", "print"), "print", "left").select("print", "first", F.coalesce("component", "print").alias("group"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, bits: int = MAX_BITS) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for each row of ``docs(doc_id, text)``.
 
@@ -207,9 +218,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, bits: i
     fingerprints, and null if there is none.  Other columns are ignored.
     """
     prints = Stage(fingerprints(docs, shingle_words), "fingerprints").df
-    distinct = prints.groupBy("print").agg(F.min("doc_id").alias("node"))
-    found = components(near_links(distinct.where("node IS NOT NULL"), bits))
-    groups = distinct.join(found, "node", "left").select("print", F.coalesce("component", "node").alias("component_id"))
+    groups = print_groups(prints, bits)
+    lowest = groups.groupBy("group").agg(F.min("first.doc_id").alias("component_id"))
+    groups = groups.join(lowest, "group").select("print", "component_id")
     digits = F.lower(F.lpad(F.hex("print"), 16, "0"))
     return prints.join(groups, "print").select("doc_id", digits.alias("fingerprint"), "component_id")
 
@@ -217,14 +228,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, bits: i
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, bits: int = MAX_BITS) -> DataFrame:
     """One row of each group of near-duplicates, the one with the smallest ``doc_id``, with all columns.
 
-    Of rows that repeat this ``doc_id`` one stays.  Rows without id are all kept,
-    since nothing tells which of them a group could do without.
+    Of rows that repeat this ``doc_id`` and text one stays.  Rows without id are
+    all kept, since nothing tells which of them a group could do without.
     """
-    groups = near_duplicates(docs, shingle_words, bits)
-    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    left = docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
-    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return left.withColumn("_turn", turn).where("_turn = 1 OR doc_id IS NULL").drop("_turn")
+    groups = print_groups(Stage(fingerprints(docs, shingle_words), "fingerprints").df, bits)
+    first = groups.groupBy("group").agg(F.min("first").alias("first")).where("first IS NOT NULL")
+    first = first.select(F.col("first.doc_id").alias("_first"), F.col("first.version").alias("_first_version"))
+    versions = docs.withColumn("_version", F.xxhash64("text"))
+    left = versions.join(first, (F.col("doc_id") == F.col("_first")) & (F.col("_version") == F.col("_first_version")), "left")
+    turn = F.row_number().over(Window.partitionBy("doc_id", "_version").orderBy("doc_id"))
+    kept = left.where("doc_id IS NULL OR _first IS NOT NULL").withColumn("_turn", turn).where("_turn = 1 OR doc_id IS NULL")
+    return kept.drop("_first", "_first_version", "_version", "_turn")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,3 +80,14 @@ def test_documents(spark):
     assert kept.columns == docs.columns
     assert sorted(str(r.doc_id) for r in kept.collect()) == ["2", "3", "7", "None"]
     assert nd.near_duplicates(docs.limit(0)).count() == nd.drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_id_with_two_texts(spark):
+    """Texts that share an id stay in groups of their own, and one row of each group is kept."""
+    one, two = (" ".join(f"{w}{i}" for i in range(400)) for w in "ab")
+    docs = spark.createDataFrame([(1, one), (1, two), (2, one + " end"), (3, two + " end"), (3, two + " end"), (4, "c d")], "doc_id bigint, text string")
+    prints = {r.fingerprint for r in nd.near_duplicates(docs).where("component_id = 1").collect()}
+    assert {f"{plain_fingerprint(t):016x}" for t in (one, two)} <= prints
+    assert sorted(map(tuple, nd.drop_near_duplicates(docs).collect())) == [(1, one), (1, two), (4, "c d")]
+    apart = docs.where("doc_id != 1").union(spark.createDataFrame([(9, one), (9, two)], docs.schema))
+    assert {(r.doc_id, r.component_id) for r in nd.near_duplicates(apart).collect()} == {(2, 2), (3, 3), (4, 4), (9, 2), (9, 3)}
