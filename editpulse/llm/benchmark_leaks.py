@@ -58,6 +58,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     under five words, null texts and rows without id give no leak, repeated
     rows give theirs once, and other columns are ignored.
     """
+    return versioned_leaks(docs, benchmark).drop("version").distinct()
+
+
+def versioned_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Like ``find_leaks``, with a ``version`` (hash of the text), as one ``doc_id`` may come with several texts."""
     items = Stage(benchmark_items(benchmark.where("item_id IS NOT NULL")), "benchmark-items").df
     rounds = max(1, -(-items.count() // ROUND_ITEMS))
     leaks = None
@@ -71,38 +76,38 @@ def _find(docs: DataFrame, items: DataFrame) -> DataFrame:
     # Any window similar enough holds one of these; their number is bounded by ROUND_ITEMS and the items' length.
     needed = F.slice(F.array_distinct("shingles"), 1, F.floor(F.size("shingles") * (1 - SIMILARITY)).cast("int") + 1)
     wanted = [r[0] for r in items.select(F.explode(needed)).distinct().collect()]
-    words = docs.where("doc_id IS NOT NULL").select("doc_id", split_words(F.lower("text")).alias("words"))
-    hashed = words.select("doc_id", F.inline(F.array(F.struct("words", shingles(F.col("words")).alias("shingles")))))
+    words = docs.where("doc_id IS NOT NULL").select("doc_id", F.xxhash64("text").alias("version"), split_words(F.lower("text")).alias("words"))
+    hashed = words.select("doc_id", "version", F.inline(F.array(F.struct("words", shingles(F.col("words")).alias("shingles")))))
     suspects = Stage(hashed.where(F.arrays_overlap("shingles", F.lit(wanted).cast("array<bigint>"))), "suspects").df
 
     places = items.select("item_id", "size", F.posexplode("shingles").alias("at", "hash"))
-    shared = suspects.select("doc_id", F.size("words").alias("n"), F.posexplode("shingles").alias("place", "hash")).join(places, "hash")
+    shared = suspects.select("doc_id", "version", F.size("words").alias("n"), F.posexplode("shingles").alias("place", "hash")).join(places, "hash")
     start = F.greatest(F.least(F.col("place") - F.col("at"), F.col("n") - F.col("size")), F.lit(0))
-    laid = shared.select("doc_id", start.alias("start"), "size").distinct()
+    laid = shared.select("doc_id", "version", start.alias("start"), "size").distinct()
     window = F.slice("shingles", F.col("start") + 1, F.col("size") - SHINGLE_WORDS + 1)
-    windows = suspects.dropDuplicates(["doc_id"]).join(laid, "doc_id").select("doc_id", "start", "size", window.alias("shingles"))
+    windows = suspects.dropDuplicates(["doc_id", "version"]).join(laid, ["doc_id", "version"]).select("doc_id", "version", "start", "size", window.alias("shingles"))
     windows = Stage(windows.where(F.size("shingles") > 0), "windows").df
 
-    prints = with_fingerprint(windows, ["doc_id", "start", "size"])
+    prints = with_fingerprint(windows, ["doc_id", "version", "start", "size"])
     byte = lambda c: F.posexplode(c).alias("block", "byte")
     near = F.filter(F.sequence(F.lit(0), F.lit(255)), lambda x: F.bit_count(x) <= RADIUS // BLOCKS)
     keys = items.select("item_id", "size", F.col("print").alias("item_print"), byte("print")).withColumn("byte", F.explode(F.transform(near, lambda x: x.bitwiseXOR(F.col("byte")))))
     distance = F.aggregate(F.zip_with("print", "item_print", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda a, b: a + b)
-    met = prints.select("doc_id", "start", "size", "print", byte("print")).join(keys, ["size", "block", "byte"])
-    pairs = met.where(distance <= RADIUS).select("doc_id", "start", "size", "item_id").distinct()
+    met = prints.select("doc_id", "version", "start", "size", "print", byte("print")).join(keys, ["size", "block", "byte"])
+    pairs = met.where(distance <= RADIUS).select("doc_id", "version", "start", "size", "item_id").distinct()
 
     ours, theirs = items.select("item_id", numbered(F.col("shingles")).alias("theirs")), windows.withColumn("ours", numbered(F.col("shingles"))).drop("shingles")
-    both = pairs.join(theirs, ["doc_id", "start", "size"]).join(ours, "item_id")
+    both = pairs.join(theirs, ["doc_id", "version", "start", "size"]).join(ours, "item_id")
     common = F.size(F.array_intersect("ours", "theirs"))
     similarity = common / (F.size("ours") + F.size("theirs") - common)
-    found = both.select("doc_id", "item_id", "start", F.col("size").alias("n_words"), similarity.alias("similarity"))
+    found = both.select("doc_id", "version", "item_id", "start", F.col("size").alias("n_words"), similarity.alias("similarity"))
     return found.where(F.col("similarity") >= SIMILARITY).distinct()
 
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` without a benchmark item, with all their columns; rows without id stay."""
-    leaking = find_leaks(docs, benchmark).select(F.col("doc_id").alias("_leaking")).distinct()
-    return docs.join(leaking, F.col("doc_id") == F.col("_leaking"), "left_anti")
+    leaking = versioned_leaks(docs, benchmark).select(F.col("doc_id").alias("_leaking"), F.col("version").alias("_version")).distinct()
+    return docs.join(leaking, (F.col("doc_id") == F.col("_leaking")) & (F.xxhash64(docs["text"]) == F.col("_version")), "left_anti")
 
 
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,3 +41,13 @@ def test_leaks(spark):
     assert kept.columns == table.columns
     assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows} - {d for d, _ in want}
     assert find_leaks(table.limit(0), benchmark).count() == find_leaks(table, benchmark.limit(0)).count() == 0
+
+
+def test_one_id_with_several_texts(spark):
+    """Each text of an id is searched, and only those with an item are dropped."""
+    items = [[f"{w}{i}" for i in range(20)] for w in "abc"]
+    texts = [" ".join(["x"] * i + item + ["y"] * 9) for i, item in enumerate(items)] + ["a0 a1 a2 a3 a4 nothing else"]
+    docs = spark.createDataFrame([(1, t) for t in texts], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id bigint, text string")
+    assert {(r.doc_id, r.item_id, r.start) for r in find_leaks(docs, benchmark).where("similarity = 1").collect()} == {(1, 0, 0), (1, 1, 1), (1, 2, 2)}
+    assert [r.text for r in drop_leaking(docs, benchmark).collect()] == texts[3:]
