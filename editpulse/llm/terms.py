@@ -15,7 +15,7 @@ from editpulse.llm.encoding import slices_by_bytes
 # UTF-8 writes characters beyond ASCII in bytes over 127 only, so they stay whole.
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 # Rows that a task holds back to add them up before they are shuffled.
-PENDING_ROWS = 1_000_000
+PENDING_ROWS = 500_000
 
 
 def letters_only(texts: pa.Array) -> pa.Array:
@@ -63,7 +63,7 @@ def count_terms(docs: DataFrame, by: list[str]) -> DataFrame:
 
 
 def _count_slice(part: pa.RecordBatch, words: pa.Array, rows: np.ndarray, by: list[str]) -> pa.Table:
-    group, first = np.zeros(len(part), np.int64), None
+    group = np.zeros(len(part), np.int64)
     for name in by:
         codes = part.column(name).dictionary_encode().indices.to_numpy(zero_copy_only=False)
         group = group * (codes.max(initial=0) + 1) + codes
@@ -77,8 +77,8 @@ def _count_slice(part: pa.RecordBatch, words: pa.Array, rows: np.ndarray, by: li
     pairs, which = np.unique(group[row] * max(1, len(terms)) + term, return_inverse=True)
     at, term = np.divmod(pairs, max(1, len(terms)))
 
-    source = part.take(pa.array(np.concatenate([first[at], first])))
-    columns = [source.column(name) for name in by]
+    rows = pa.array(np.concatenate([first[at], first]))
+    columns = [part.column(name).take(rows) for name in by]
     columns.append(pa.concat_arrays([terms.take(pa.array(term)), pa.nulls(len(first), pa.string())]))
     occurrences = np.bincount(which, n, len(pairs)).astype(np.int64)
     columns += [np.concatenate([occurrences, size]), np.concatenate([np.bincount(which, minlength=len(pairs)), size])]
