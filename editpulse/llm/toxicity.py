@@ -9,6 +9,7 @@ weighted by distance, are turned into the share of toxic texts that such votes m
 
 from __future__ import annotations
 
+import math
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from editpulse.llm.staging import Stage
 from editpulse.llm.terms import count_terms, word_slices
+from editpulse.llm.text import split_words
 from editpulse.sources.tables import read_table
 
 # Labelled texts of each kind that the index holds at most, and the terms it knows.
@@ -29,10 +31,12 @@ MOST_EXAMPLES = 10_000
 MOST_TERMS = 2_000
 # Log-likelihood ratio from which a term's tie to toxicity isn't chance, with a million terms to choose from.
 SIGNIFICANT = 30.0
+# How many times the odds of toxicity must change with the term; common words differ by less, if surely, in large samples.
+TELLING_ODDS = 3.0
 NEIGHBOURS = 15
 # Examples whose largest weight of a term is kept together.
 BLOCK = 64
-# How near a text must be to count far more than others.
+# Added to every distance: no single neighbour outvotes all others.
 SOFTNESS = 0.1
 VOTE_LEVELS = 10
 
@@ -100,6 +104,8 @@ class Model:
     doc_ids: list[int]
     toxic: np.ndarray
     scale: np.ndarray
+    # Share of toxic texts among all examples.
+    usual: float
     # Share of toxic texts among those without any of the terms, and for each level of votes.
     unknown: float = 0.0
     shares: np.ndarray | None = None
@@ -109,6 +115,8 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFram
     """At most ``most`` texts of each label: ``doc_id, toxic, scale, text``, each standing for ``scale`` labelled ones.
 
     A document labelled both ways counts as toxic, and one with several texts gives its first.
+    Of texts that are copies of each other, or nearly, one is kept for each label: otherwise
+    any word of a text that was copied often would seem to tell its label.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     known = Stage(known, "labels").df
@@ -118,11 +126,17 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFram
         scale = max(1.0, kind.count() / most)
         kinds.append(kind.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).withColumn("scale", F.lit(scale)))
     chosen = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(kinds[0].union(kinds[1]), "doc_id")
-    return chosen.groupBy("doc_id", "toxic", "scale").agg(F.min("text").alias("text"))
+    chosen = chosen.groupBy("doc_id", "toxic", "scale").agg(F.min("text").alias("text"))
+    # Near copies share most runs of words, and so mostly the run with the smallest hash.
+    words = F.col("words")
+    runs = F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)))
+    chosen = chosen.select("*", F.inline(F.array(F.struct(split_words(F.lower("text")).alias("words")))))
+    kept = chosen.groupBy("toxic", "scale", F.array_min(runs)).agg(F.min(F.struct("doc_id", "text")).alias("kept"))
+    return kept.select("kept.doc_id", "toxic", "scale", "kept.text")
 
 
 def telling_terms(examples: DataFrame, most: int) -> pd.DataFrame:
-    """Terms whose share of documents differs between toxic and other examples by more than chance."""
+    """Terms whose share of documents differs between toxic and other examples by much and not by chance."""
     counts = count_terms(examples.select(F.col("toxic").cast("string").alias("toxic"), "text"), ["toxic"])
     in_toxic = F.coalesce(F.sum(F.when(F.col("toxic") == "1", F.col("docs"))), F.lit(0))
     by_term = counts.groupBy("term").agg(F.sum("docs").alias("docs"), in_toxic.alias("toxic"))
@@ -137,7 +151,9 @@ def telling_terms(examples: DataFrame, most: int) -> pd.DataFrame:
     cells = [(toxic, share * docs), (docs - toxic, (1 - share) * docs)]
     cells += [(total.toxic - toxic, share * (total.docs - docs)), (total.docs - total.toxic - docs + toxic, (1 - share) * (total.docs - docs))]
     ratio = 2 * sum(surprise(seen, expected) for seen, expected in cells)
-    telling = by_term.where("term IS NOT NULL").select("term", F.log(total.docs / docs).alias("idf"), ratio.alias("ratio"))
+    odds = F.abs(F.log((toxic + 0.5) / (docs - toxic + 0.5) * ((total.docs - total.toxic + 0.5) / (total.toxic + 0.5))))
+    telling = by_term.where("term IS NOT NULL").where(odds >= math.log(TELLING_ODDS))
+    telling = telling.select("term", F.log(total.docs / docs).alias("idf"), ratio.alias("ratio"))
     return telling.where(F.col("ratio") >= SIGNIFICANT).orderBy(F.desc("ratio"), "term").limit(most).toPandas()
 
 
@@ -154,8 +170,9 @@ def neighbour_votes(texts: DataFrame, model: Model, leave_out: bool = False) ->
                     found, near = np.zeros(0, np.int64), np.zeros(0)
                     if start < end:
                         found, near = model.index.nearest(term[start:end], value[start:end], NEIGHBOURS, int(name) if leave_out else -1)
-                    weight = model.scale[found] / (1 + SOFTNESS - near)
-                    votes.append(float(weight @ model.toxic[found] / weight.sum()) if len(found) else None)
+                    weight = model.scale[found] * near / (1 + SOFTNESS - near)
+                    # One more vote for what is usual, so that a few far neighbours decide little.
+                    votes.append(float((weight @ model.toxic[found] + model.usual) / (weight.sum() + 1)) if len(found) else None)
                     evidence.append([{"doc_id": model.doc_ids[i], "toxic": int(model.toxic[i]), "similarity": s} for i, s in zip(found[:3].tolist(), near[:3].tolist())])
                 columns = [part.column("row"), pa.array(votes, pa.float64()), pa.array(np.diff(starts), pa.int32())]
                 kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("toxic", pa.int32()), ("similarity", pa.float64())]))
@@ -201,7 +218,8 @@ def train(docs: DataFrame, labels: DataFrame, most_examples: int = MOST_EXAMPLES
     joined = lambda column, kind: np.concatenate([np.zeros(0, kind), *rows[column]]).astype(kind)
     starts = np.cumsum([0, *map(len, rows["terms"])], dtype=np.int64)
     index = ExampleIndex(starts, joined("terms", np.int64), joined("weights", float), len(terms))
-    model = Model(terms, weights, index, rows["doc_id"].tolist(), rows["toxic"].to_numpy(float), rows["scale"].to_numpy(float))
+    toxic, scale = rows["toxic"].to_numpy(float), rows["scale"].to_numpy(float)
+    model = Model(terms, weights, index, rows["doc_id"].tolist(), toxic, scale, float(toxic @ scale / max(1.0, scale.sum())))
 
     numbers = docs.sparkSession.createDataFrame([(d, str(i)) for i, d in enumerate(model.doc_ids)], "doc_id bigint, row string")
     judged = neighbour_votes(examples.join(numbers, "doc_id"), model, leave_out=True).join(numbers, "row").join(examples.drop("text"), "doc_id")
