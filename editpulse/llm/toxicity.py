@@ -130,6 +130,7 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFram
     # Near copies share most runs of words, and so mostly the run with the smallest hash.
     words = F.col("words")
     runs = F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)))
+    runs = F.slice(runs, 1, F.greatest(F.size(words) - 2, F.lit(1)))
     chosen = chosen.select("*", F.inline(F.array(F.struct(split_words(F.lower("text")).alias("words")))))
     kept = chosen.groupBy("toxic", "scale", F.array_min(runs)).agg(F.min(F.struct("doc_id", "text")).alias("kept"))
     return kept.select("kept.doc_id", "toxic", "scale", "kept.text")
