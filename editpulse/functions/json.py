@@ -7,8 +7,9 @@ have a usable type -- integers for integer fields, true/false for booleans,
 any scalar for strings (a number keeps its text).  ``null``, arrays, single
 quoted text, truncated text, strings or fractions in integer fields and
 strings in booleans are rejected.  Spark's JSON reader in PERMISSIVE mode with
-a corrupt-record column implements exactly this rule when single quotes are
-disallowed, so decoding stays a single JVM-side expression.
+a corrupt-record column implements this rule when single quotes are disallowed,
+except that it takes objects and arrays in string fields as their text; see
+:func:`nested_text`.
 """
 
 from __future__ import annotations
@@ -60,10 +61,47 @@ def decode_once(text: Column, schema: T.StructType) -> Column:
 
 
 def accepted(decoded: Column, text: Column) -> Column:
-    """True when the decoded payload obeys the acceptance rule."""
+    """True when the text is one JSON object whose decoded fields have the declared types."""
     return text.isNotNull() & decoded.isNotNull() & decoded[CORRUPT_FIELD].isNull()
 
 
+def _strings(value: Column, schema: T.StructType) -> list[Column]:
+    """The string fields of a struct and of the structs in it."""
+    found = []
+    for field in schema.fields:
+        if isinstance(field.dataType, T.StructType):
+            found += _strings(value[field.name], field.dataType)
+        elif isinstance(field.dataType, T.StringType):
+            found.append(value[field.name])
+    return found
+
+
+def _strings_as_variants(schema: T.StructType) -> T.StructType:
+    kinds = {
+        f.name: _strings_as_variants(f.dataType) if isinstance(f.dataType, T.StructType)
+        else T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType
+        for f in schema.fields
+    }
+    return T.StructType([T.StructField(name, kind) for name, kind in kinds.items()])
+
+
+def nested_text(decoded: Column, text: Column, schema: T.StructType) -> Column:
+    """True when a string field of the payload holds an object or an array.
+
+    Only such a value, or a string that looks like one, decodes to text that
+    starts with a bracket.  Those few payloads are parsed again with the JSON
+    types of their fields kept; all others cost a look at each first character.
+    """
+    suspect = F.lit(False)
+    for value in _strings(decoded, schema):
+        suspect = suspect | F.coalesce(value.startswith("{") | value.startswith("["), F.lit(False))
+    nested = F.lit(False)
+    typed = F.from_json(text, _strings_as_variants(schema), {"allowSingleQuotes": "false"})
+    for value in _strings(typed, schema):
+        nested = nested | F.coalesce(F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)"), F.lit(False))
+    return F.when(suspect, nested).otherwise(False)
+
+
 def reject_reason(text: Column) -> Column:
     """A short description of why a payload was rejected."""
     t = F.ltrim(text)

@@ -19,6 +19,11 @@ def seconds_to_time(seconds: Column) -> Column:
     return F.timestamp_seconds(seconds)
 
 
+def representable(seconds: Column) -> Column:
+    """True if epoch seconds lie in the years 1 to 9999, which all buckets and tables can hold; true for null."""
+    return F.coalesce(seconds.between(-62_135_596_800, 253_402_300_799), F.lit(True))
+
+
 def floor_seconds(seconds: Column, size: int) -> Column:
     """Floor epoch seconds to a multiple of ``size`` (works for negatives too)."""
     return seconds - F.pmod(seconds, F.lit(size))

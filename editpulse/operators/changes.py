@@ -87,19 +87,24 @@ def fact_columns(seconds: Column, bot: Column, server_name: Column, length: Colu
     ]
 
 
+def usable(c: Column, value: Column) -> Column:
+    """True for a decoded topic value that the metrics can count: one JSON object with a possible timestamp."""
+    return J.accepted(c, value) & TM.representable(c["timestamp"])
+
+
 def decoded_topic(topic: DataFrame, schema: T.StructType = METRIC_JSON_SCHEMA, extra: list[str] | None = None) -> DataFrame:
     """Topic records with their value decoded into ``c`` and an ``ok`` flag (no de-duplication).
 
     The decoded struct is projected once and the flag is derived from it in
-    a second projection, so the JSON parser runs once per value.
+    a second projection, so the JSON parser runs once per value.  ``text`` is
+    the value of records that are not ok.
     """
     extra = extra or []
     text = F.col("value").cast("string")
     source = topic.select(*RECORD_KEY, *extra, "value")
     decoded = source.select(*RECORD_KEY, *extra, "value", J.decode_once(text, schema).alias("c"))
-    return decoded.select(
-        *RECORD_KEY, *extra, "c", J.accepted(F.col("c"), F.col("value")).alias("ok")
-    )
+    ok = usable(F.col("c"), F.col("value"))
+    return decoded.select(*RECORD_KEY, *extra, "c", ok.alias("ok"), F.when(~ok, text).alias("text"))
 
 
 def flat_topic_facts(topic: DataFrame, extra: list[str] | None = None, fields: list[str] | None = None) -> DataFrame:
@@ -142,12 +147,13 @@ def topic_facts(
 def topic_rejects(topic: DataFrame) -> DataFrame:
     """Distinct topic records whose value cannot be decoded (quarantine rows)."""
     d = decoded_topic(topic).where(~F.col("ok"))
-    return d.select(*RECORD_KEY, J.reject_reason(F.col("c")[J.CORRUPT_FIELD]).alias("reason")).distinct()
+    reason = F.when(~TM.representable(F.col("c.timestamp")), "timestamp out of range").otherwise(J.reject_reason(F.col("text")))
+    return d.select(*RECORD_KEY, reason.alias("reason")).distinct()
 
 
 def archive_facts(archive: DataFrame) -> DataFrame:
-    """Kept changes of a typed archive as metric facts (every row counts)."""
-    facts = archive.select(
+    """Kept changes of a typed archive as metric facts: every row counts, unless its timestamp is no possible time."""
+    facts = archive.where(TM.representable(F.col("timestamp"))).select(
         *fact_columns(F.col("timestamp"), F.col("bot"), F.col("server_name"), F.col("length"), F.col("meta.domain"))
     )
     return drop_canaries(facts)

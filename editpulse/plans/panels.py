@@ -8,7 +8,7 @@ and several stores may hold a minute more than once).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editpulse.functions import metrics as M
@@ -18,7 +18,7 @@ from editpulse.operators import ranking as R
 from editpulse.operators import timeseries as TS
 from editpulse.schema import DOC_COLUMNS
 from editpulse.session import dataset_path
-from editpulse.sources.store import docs_as_metrics, write_partitioned
+from editpulse.sources.store import docs_as_metrics, replace_table
 from editpulse.sources.tables import read_table
 
 def _zero():
@@ -277,18 +277,23 @@ def duplicate_store_docs(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def invariant_violations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Documents whose count disagrees with humans + bots or with the histogram sum."""
-    d = read_docs(spark, base_dir)
+def with_sums(docs: DataFrame) -> DataFrame:
+    """Documents with the two sums that should equal their count, null where a part is missing."""
     hb = F.col("changeCountByHumans") + F.col("changeCountByBots")
     ds = F.when(F.col("domainCount").isNotNull(), M.map_value_sum(F.col("domainCount")))
-    out = d.select("doc_id", "dt", "count", hb.alias("human_plus_bot"), ds.alias("domain_sum"))
+    return docs.withColumns({"human_plus_bot": hb, "domain_sum": ds})
+
+
+def disagrees() -> Column:
+    """True for documents of :func:`with_sums` whose count differs from one of the sums."""
     c = F.col("count")
-    bad = c.isNotNull() & (
-        (F.col("human_plus_bot").isNotNull() & (c != F.col("human_plus_bot")))
-        | (F.col("domain_sum").isNotNull() & (c != F.col("domain_sum")))
-    )
-    return out.where(bad)
+    return F.coalesce(c != F.col("human_plus_bot"), F.lit(False)) | F.coalesce(c != F.col("domain_sum"), F.lit(False))
+
+
+def invariant_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents whose count disagrees with humans + bots or with the histogram sum."""
+    docs = with_sums(read_docs(spark, base_dir)).where(disagrees())
+    return docs.select("doc_id", "dt", "count", "human_plus_bot", "domain_sum")
 
 
 def compact_docs(docs: DataFrame) -> DataFrame:
@@ -307,13 +312,10 @@ def compact_docs(docs: DataFrame) -> DataFrame:
 
 
 def compact_store_docs(spark: SparkSession, base_dir: str, store_path: str | None = None) -> DataFrame:
-    """Rewrite the store with one document per minute.
+    """Rewrite the store with one document per minute, in one partition per UTC day.
 
-    The compacted documents are written as one partition per UTC day; each
-    day's folder is replaced as a whole (dynamic partition overwrite), so a
-    reader sees either the old or the new documents of a day.
+    The table is replaced as a whole: minutes that the store no longer has don't stay behind.
     """
     out = compact_docs(read_docs(spark, base_dir))
     path = store_path or dataset_path(spark, "compact_store_docs", base_dir)
-    write_partitioned(out.withColumn("date", TM.ts_day(F.col("dt"))), path)
-    return spark.read.parquet(path).select(*DOC_COLUMNS)
+    return replace_table(out.withColumn("date", TM.ts_day(F.col("dt"))), path).select(*DOC_COLUMNS)

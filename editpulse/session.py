@@ -9,12 +9,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC buckets, adaptive query execution with
-# partition coalescing and skew-join splitting.
+# partition coalescing and skew-join splitting, and JSON objects that may repeat
+# a key (the last one counts).
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from editpulse.functions import json as J
 from editpulse.functions import metrics as M
 from editpulse.functions import time as TM
+from editpulse.operators.changes import usable
 from editpulse.schema import METRIC_JSON_SCHEMA
 from editpulse.sources.store import write_partitioned
 
@@ -28,7 +29,7 @@ def audit_rows(batch: DataFrame) -> DataFrame:
     d = batch.select(
         "value", "broker_time", J.decode_once(F.col("value").cast("string"), METRIC_JSON_SCHEMA).alias("c")
     )
-    ok = J.accepted(F.col("c"), F.col("value"))
+    ok = usable(F.col("c"), F.col("value"))
     canary = ok & M.is_canary(F.col("c.meta.domain"))
     kept = ok & ~M.is_canary(F.col("c.meta.domain"))
     t = TM.seconds_to_time(F.coalesce(F.col("c.timestamp"), F.lit(0).cast("long")))

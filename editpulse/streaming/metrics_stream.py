@@ -50,7 +50,7 @@ def stream_facts(topic_stream: DataFrame, window_seconds: int = WINDOW_SECONDS,
         raise ValueError("the tolerated disorder must be a multiple of the window size")
     decoded = J.decode_once(F.col("value").cast("string"), METRIC_JSON_SCHEMA)
     d = topic_stream.select(*RECORD_KEY, "value", decoded.alias("c"))
-    d = d.withColumn("ok", J.accepted(F.col("c"), F.col("value")))
+    d = d.withColumn("ok", C.usable(F.col("c"), F.col("value")))
     c = F.col("c")
     facts = d.where("ok").select(
         *RECORD_KEY,
