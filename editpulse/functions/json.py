@@ -40,15 +40,6 @@ def decode(text: Column, schema: T.StructType) -> Column:
     return F.from_json(text, with_corrupt_field(schema), DECODE_OPTIONS)
 
 
-def decode_strict(text: Column, schema: T.StructType) -> Column:
-    """Parse JSON text and fail the job on the first undecodable value.
-
-    For inputs that are trusted to be clean; the metric jobs use
-    :func:`decode` and quarantine rejects instead of failing.
-    """
-    return F.from_json(text, schema, {"mode": "FAILFAST", "allowSingleQuotes": "false"})
-
-
 def decode_once(text: Column, schema: T.StructType) -> Column:
     """:func:`decode` as a generator column, so the parser runs once per value.
 

@@ -92,6 +92,12 @@ def usable(c: Column, value: Column) -> Column:
     return J.accepted(c, value) & TM.representable(c["timestamp"])
 
 
+def usable_or_fail(c: Column, value: Column) -> Column:
+    """:func:`usable`, but a value that isn't ends the job with an error that names its record; tombstones are just skipped."""
+    place = F.concat_ws(" ", F.lit("undecodable value at"), *RECORD_KEY)
+    return F.when(usable(c, value), True).when(value.isNull(), False).otherwise(F.raise_error(place))
+
+
 def decoded_topic(topic: DataFrame, schema: T.StructType = METRIC_JSON_SCHEMA, extra: list[str] | None = None) -> DataFrame:
     """Topic records with their value decoded into ``c`` and an ``ok`` flag (no de-duplication).
 

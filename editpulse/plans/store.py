@@ -3,7 +3,8 @@
 The minute table is kept as layers (:mod:`editpulse.sources.layers`): each merge
 adds its minutes as a layer of its own, together with the partial keys or topic
 offsets it covers, and one commit makes them visible.  A retry after a crash
-therefore neither loses nor repeats a change.  Readers add up the layers.
+therefore neither loses nor repeats a change.  Readers add up the layers, which
+are compacted each time ``MOST_LAYERS`` have gathered.
 """
 
 from __future__ import annotations
@@ -30,31 +31,64 @@ MINUTES_SCHEMA = (
 PARTIAL_KEY = ["writer_id", "batch_id", "window_start"]
 PARTIAL_KEY_SCHEMA = "writer_id string, batch_id bigint, window_start timestamp"
 OFFSETS_SCHEMA = "topic string, partition int, end_offset bigint"
+REJECTS_SCHEMA = "topic string, partition int, offset bigint, reason string"
+# Layers after which a merge compacts the table, so that no merge reads more of them.
+MOST_LAYERS = 50
 
 
 def with_date(df: DataFrame) -> DataFrame:
     return df.withColumn("date", TM.ts_day(F.col("dt")))
 
 
+def add_layer(table: LayeredTable, name: str, **parts: DataFrame) -> bool:
+    """Add a layer to a minute table, and compact the table when many have gathered."""
+    added = table.add(name, **parts)
+    if len(table.snapshot().layers) >= MOST_LAYERS:
+        compact(table)
+    return added
+
+
 def merge_minutes(spark: SparkSession, table_path: str, delta: DataFrame, name: str | None = None) -> bool:
     """Add minute rows ``delta`` to the table at ``table_path``.
 
     ``name`` says what is added; a second merge of the same name adds nothing
-    and returns False.  Without a name every call adds its rows.
+    and returns False.  Without a name every call adds its rows.  Names that end in
+    ``@`` and a number (``stream@7``) must count up.
     """
     table = LayeredTable(spark, table_path)
-    return table.add(name or table.next_name("merge"), minutes=delta.select(*METRIC_COLUMNS))
+    return add_layer(table, name or table.next_name("merge"), minutes=delta.select(*METRIC_COLUMNS))
+
+
+def add_up_minutes(layers: DataFrame) -> DataFrame:
+    return MX.rollup_metrics(layers, ["dt"], sanitize=False).select(*METRIC_COLUMNS)
 
 
 def read_minutes(spark: SparkSession, table_path: str) -> DataFrame:
     """One row per minute: the sum of all merges."""
-    layers = LayeredTable(spark, table_path).read_current("minutes", MINUTES_SCHEMA)
-    return MX.rollup_metrics(layers, ["dt"], sanitize=False).select(*METRIC_COLUMNS)
+    return add_up_minutes(LayeredTable(spark, table_path).read("minutes", MINUTES_SCHEMA))
+
+
+def last_offsets(offsets: DataFrame) -> DataFrame:
+    return offsets.groupBy("topic", "partition").agg(F.max("end_offset").alias("end_offset"))
+
+
+def compact(table: LayeredTable) -> None:
+    """Add up the layers of a minute table; merges may go on meanwhile.
+
+    Keys of merged partials are kept in order of their window, so that a merge
+    reads only those near its own.
+    """
+    table.compact({
+        "minutes": (MINUTES_SCHEMA, add_up_minutes),
+        "partials": (PARTIAL_KEY_SCHEMA, lambda keys: keys.repartitionByRange("window_start").sortWithinPartitions("window_start")),
+        "offsets": (OFFSETS_SCHEMA, last_offsets),
+        "rejects": (REJECTS_SCHEMA, lambda rejects: rejects),
+    })
 
 
 def compact_minutes(spark: SparkSession, table_path: str) -> None:
-    """Add up the layers of a table once, so that later reads find few of them."""
-    LayeredTable(spark, table_path).compact("minutes", read_minutes(spark, table_path))
+    """Compact the minute table at ``table_path`` now."""
+    compact(LayeredTable(spark, table_path))
 
 
 # ------------------------------------------------------------ window partials
@@ -121,11 +155,13 @@ def apply_partials(spark: SparkSession, store_path: str, partials: DataFrame, na
     the keys of the others are committed together with their minutes.
     """
     store = LayeredTable(spark, store_path)
-    applied = store.read("partials", PARTIAL_KEY_SCHEMA)
     with Staging(spark) as stage:
-        fresh = stage.table(MX.dedupe_partials(partials).join(applied, PARTIAL_KEY, "left_anti"))
+        partials = stage.table(MX.dedupe_partials(partials))
+        first, last = partials.agg(F.min("window_start"), F.max("window_start")).first()
+        applied = store.read("partials", PARTIAL_KEY_SCHEMA).where(F.col("window_start").between(first, last))
+        fresh = stage.table(partials.join(applied, PARTIAL_KEY, "left_anti"))
         minutes = MX.rollup_partials(fresh).select(*METRIC_COLUMNS)
-        store.add(name or store.next_name("partials"), minutes=minutes, partials=fresh.select(*PARTIAL_KEY))
+        add_layer(store, name or store.next_name("partials"), minutes=minutes, partials=fresh.select(*PARTIAL_KEY))
 
 
 def seed_store(spark: SparkSession, store_path: str, docs: DataFrame) -> None:
@@ -161,8 +197,7 @@ def archive_upsert(spark: SparkSession, base_dir: str, state_dir: str | None = N
 
 def committed_offsets(spark: SparkSession, state_dir: str) -> list[Row]:
     """``topic, partition, end_offset`` that committed runs have read up to, one row per topic partition."""
-    offsets = LayeredTable(spark, state_dir).read("offsets", OFFSETS_SCHEMA)
-    return offsets.groupBy("topic", "partition").agg(F.max("end_offset").alias("end_offset")).collect()
+    return last_offsets(LayeredTable(spark, state_dir).read("offsets", OFFSETS_SCHEMA)).collect()
 
 
 def beyond(offsets: list[Row]) -> Column:
@@ -184,7 +219,8 @@ def run_incremental(spark: SparkSession, topic: DataFrame, state_dir: str) -> bo
     if not ends:
         return False
     new = new.where(~beyond(ends))  # what arrives from now on is left to the next run
-    return table.add(
+    return add_layer(
+        table,
         table.next_name("run"),
         minutes=MX.minute_metrics_from_facts(C.topic_facts(new)).select(*METRIC_COLUMNS),
         rejects=C.topic_rejects(new),

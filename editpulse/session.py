@@ -77,7 +77,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 # Layout version of job state kept between runs; a new layout starts fresh state.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def dataset_path(spark: SparkSession, name: str, base_dir: str, *parts: str) -> str:

@@ -6,15 +6,39 @@ place: a merge that failed before its commit left nothing that readers see,
 and its retry writes the same layer anew.  A merge runs at most once under its
 name, however many others follow.
 
-A table folder has ``layers/<name>/<part>`` (Parquet) and one empty file per
-commit, ``commits/<number>.<name>``.  One job at a time may add to a table.
+:meth:`LayeredTable.compact` adds up all layers so far in a base.  From then on a reader
+opens the base and the layers after it, so their number stays bounded however
+long the table lives.  The base also remembers the names of the merges in it: of names
+that count up (``run@7``), only the highest.
+
+A table folder has ``layers/<name>/<part>`` and ``bases/<number>/<part>`` (Parquet), one empty
+file per commit, ``commits/<thousands>/<number>.<name>``, and one per base, ``bases/<number>/done``.
+One job at a time may add to a table.  Another may compact it meanwhile.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
-COMPACTED = "compacted-"
+NAMES_SCHEMA = "kind string, number bigint"
+
+
+def split_name(name: str) -> tuple[str, int | None]:
+    """``run@7`` is number 7 of ``run``; other names have no number."""
+    kind, _, number = name.rpartition("@")
+    return (kind, int(number)) if kind and number.isdecimal() else (name, None)
+
+
+@dataclass
+class Snapshot:
+    """What is committed at one moment: the base, the layers after it in order, and the last commit's number."""
+
+    base: int
+    layers: list[str]
+    last: int
 
 
 class LayeredTable:
@@ -27,58 +51,74 @@ class LayeredTable:
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path("/".join([self.path, *parts]))
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
-    def commits(self) -> dict[str, int]:
-        """Number of each committed layer by name, in the order of the commits."""
-        files, folder = self._file("commits")
-        if not files.exists(folder):
-            return {}
-        records = sorted(status.getPath().getName() for status in files.listStatus(folder))
-        return {name: int(number) for number, name in (record.split(".", 1) for record in records)}
+    def _names(self, *folder: str) -> list[str]:
+        files, path = self._file(*folder)
+        return sorted(status.getPath().getName() for status in files.listStatus(path)) if files.exists(path) else []
+
+    def _exists(self, *parts: str) -> bool:
+        files, path = self._file(*parts)
+        return files.exists(path)
+
+    def snapshot(self) -> Snapshot:
+        """The committed layers.  Old commits are not even listed."""
+        base = next((int(name) for name in reversed(self._names("bases")) if self._exists("bases", name, "done")), 0)
+        thousands = [name for name in self._names("commits") if int(name) >= base // 1000]
+        records = [record.split(".", 1) for folder in thousands for record in self._names("commits", folder)]
+        later = [(int(number), name) for number, name in records if int(number) > base]
+        return Snapshot(base, [name for _, name in later], max([base, *(number for number, _ in later)]))
+
+    def highest(self, snapshot: Snapshot) -> dict[str, int | None]:
+        """Per kind of merge the highest number committed; None for names without a number."""
+        known = {}
+        if snapshot.base:
+            known = {row.kind: row.number for row in self.spark.read.schema(NAMES_SCHEMA).parquet(self._base(snapshot.base, "names")).collect()}
+        for kind, number in map(split_name, snapshot.layers):
+            known[kind] = number if number is None else max(number, known.get(kind) or 0)
+        return known
+
+    def _base(self, number: int, part: str) -> str:
+        return f"{self.path}/bases/{number:012d}/{part}"
 
     def add(self, name: str, **parts: DataFrame) -> bool:
         """Add a layer with the given parts; False if a layer of this name is committed already."""
-        commits = self.commits()
-        if name in commits:
+        snapshot = self.snapshot()
+        kind, number = split_name(name)
+        known = self.highest(snapshot)
+        if kind in known and (number is None or number <= known[kind]):
             return False
-        self._write(name, max(commits.values(), default=0) + 1, parts)
-        return True
-
-    def _write(self, name: str, number: int, parts: dict[str, DataFrame]) -> None:
         for part, rows in parts.items():
             rows.write.mode("overwrite").parquet(f"{self.path}/layers/{name}/{part}")
-        files, record = self._file("commits", f"{number:012d}.{name}")
+        commit = snapshot.last + 1
+        self._touch("commits", f"{commit // 1000:09d}", f"{commit:012d}.{name}")
+        return True
+
+    def _touch(self, *parts: str) -> None:
+        files, record = self._file(*parts)
         files.create(record, False).close()
 
     def next_name(self, kind: str) -> str:
         """A name for the next merge of a kind; the same again until that merge is committed."""
-        return f"{kind}-{1 + sum(name.startswith(f'{kind}-') for name in self.commits())}"
-
-    def read(self, part: str, schema: str) -> DataFrame:
-        """Rows of a part that :meth:`compact` does not replace, from all layers that have it."""
-        return self._rows(part, schema, list(self.commits()))
-
-    def read_current(self, part: str, schema: str) -> DataFrame:
-        """Rows of a part from the last compacted layer and those after it."""
-        commits = self.commits()
-        base = max((int(name.removeprefix(COMPACTED)) for name in commits if name.startswith(COMPACTED)), default=0)
-        current = [name for name, number in commits.items() if number > base and not name.startswith(COMPACTED)]
-        return self._rows(part, schema, [f"{COMPACTED}{base}", *current] if base else current)
-
-    def _rows(self, part: str, schema: str, names: list[str]) -> DataFrame:
-        paths = [f"{self.path}/layers/{name}/{part}" for name in names]
-        paths = [path for path in paths if self._exists(path)]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        return f"{kind}@{1 + (self.highest(self.snapshot()).get(kind) or 0)}"
 
-    def _exists(self, path: str) -> bool:
-        files, folder = self._file(path.removeprefix(f"{self.path}/"))
-        return files.exists(folder)
+    def read(self, part: str, schema: str, snapshot: Snapshot | None = None) -> DataFrame:
+        """Rows of a part: those of the base and of each layer after it."""
+        snapshot = snapshot or self.snapshot()
+        paths = [f"layers/{name}/{part}" for name in snapshot.layers] + [f"bases/{snapshot.base:012d}/{part}"]
+        paths = [f"{self.path}/{path}" for path in paths if self._exists(path)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def compact(self, part: str, rows: DataFrame) -> None:
-        """Let ``rows`` stand for a part of all layers so far.
+    def compact(self, parts: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]]) -> None:
+        """Write a new base from all layers so far.
 
-        Readers switch to them with the commit record.  The layers stay, so
-        queries that still read them go on, and merges remain known by name.
+        ``parts`` gives each part's schema and how its rows are added up; others are
+        dropped from later reads.  Layers committed meanwhile come after the base, and
+        queries that still read older layers go on.
         """
-        last = max(self.commits().values(), default=0)
-        if last and f"{COMPACTED}{last}" not in self.commits():
-            self._write(f"{COMPACTED}{last}", last, {part: rows})
+        snapshot = self.snapshot()
+        if snapshot.last == snapshot.base:
+            return
+        for part, (schema, add_up) in parts.items():
+            add_up(self.read(part, schema, snapshot)).write.mode("overwrite").parquet(self._base(snapshot.last, part))
+        names = self.spark.createDataFrame(list(self.highest(snapshot).items()), NAMES_SCHEMA)
+        names.coalesce(1).write.mode("overwrite").parquet(self._base(snapshot.last, "names"))
+        self._touch("bases", f"{snapshot.last:012d}", "done")

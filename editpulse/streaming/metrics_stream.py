@@ -14,10 +14,14 @@ rollup of the sink, so they can be read at any time.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
+from functools import cache
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from editpulse.functions import json as J
 from editpulse.functions import metrics as M
@@ -36,7 +40,8 @@ PARTIAL_SCHEMA = (
 )
 
 
-def stream_facts(topic_stream: DataFrame, window_seconds: int = WINDOW_SECONDS, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
+def stream_facts(topic_stream: DataFrame, window_seconds: int = WINDOW_SECONDS, delay_seconds: int = DELAY_SECONDS,
+                 strict: bool = False) -> DataFrame:
     """Kept changes of a topic stream keyed by their window end, with a watermark.
 
     The watermark is declared on the end of each change's window with a
@@ -44,13 +49,14 @@ def stream_facts(topic_stream: DataFrame, window_seconds: int = WINDOW_SECONDS,
     and its late changes are dropped, exactly when the largest event time
     seen reaches s + w + delay -- for the de-duplication and for both
     aggregations alike.  Canaries are filtered before the watermark, so a
-    canary's time never closes a window.
+    canary's time never closes a window.  With ``strict`` an undecodable value
+    stops the stream; otherwise it is skipped.
     """
     if delay_seconds % window_seconds:
         raise ValueError("the tolerated disorder must be a multiple of the window size")
     decoded = J.decode_once(F.col("value").cast("string"), METRIC_JSON_SCHEMA)
     d = topic_stream.select(*RECORD_KEY, "value", decoded.alias("c"))
-    d = d.withColumn("ok", C.usable(F.col("c"), F.col("value")))
+    d = d.withColumn("ok", (C.usable_or_fail if strict else C.usable)(F.col("c"), F.col("value")))
     c = F.col("c")
     facts = d.where("ok").select(
         *RECORD_KEY,
@@ -69,9 +75,10 @@ def stream_facts(topic_stream: DataFrame, window_seconds: int = WINDOW_SECONDS,
     return watermarked.dropDuplicatesWithinWatermark(RECORD_KEY)
 
 
-def window_partials_stream(topic_stream: DataFrame, window_seconds: int = WINDOW_SECONDS, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
+def window_partials_stream(topic_stream: DataFrame, window_seconds: int = WINDOW_SECONDS, delay_seconds: int = DELAY_SECONDS,
+                           strict: bool = False) -> DataFrame:
     """Closed window partials of a topic stream (append mode)."""
-    facts = stream_facts(topic_stream, window_seconds, delay_seconds)
+    facts = stream_facts(topic_stream, window_seconds, delay_seconds, strict)
     per_domain = facts.groupBy("window_end", "domain").agg(
         F.count(F.lit(1)).alias("n"), F.count_if("bot").alias("bots"), F.sum("bytes").alias("bytes")
     )
@@ -102,30 +109,55 @@ def window_partials_stream(topic_stream: DataFrame, window_seconds: int = WINDOW
 
 @dataclass
 class StreamReport:
-    """What a finished run of a stream did, from its progress reports."""
+    """What a run of a stream has done so far."""
 
-    batches: int
-    rows_read: int
-    rows_dropped_late: int
-    changes_kept: int
-    windows_emitted: int
+    batches: int = 0
+    rows_read: int = 0
+    rows_dropped_late: int = 0
+    changes_kept: int = 0
+    windows_emitted: int = 0
 
 
-def report(query) -> StreamReport:
-    """Totals over the query's recent progress: rows read, late drops, observed counts."""
-    progress = [p if isinstance(p, dict) else p.jsonValue() for p in query.recentProgress]
-    dropped = sum(int(op.get("numRowsDroppedByWatermark", 0)) for p in progress for op in p.get("stateOperators", []))
-    read = sum(int(p.get("numInputRows", 0)) for p in progress)
+class StreamCounts(StreamingQueryListener):
+    """Adds up every micro-batch of every stream as it ends; Spark itself keeps only the last ones."""
+
+    def __init__(self):
+        self.reports: defaultdict[str, StreamReport] = defaultdict(StreamReport)
+        self.ended: defaultdict[str, Event] = defaultdict(Event)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress, total = event.progress, self.reports[str(event.progress.runId)]
+        observed = lambda name, field: getattr(progress.observedMetrics.get(name), field, None) or 0
+        total.batches += 1
+        total.rows_read += progress.numInputRows
+        total.rows_dropped_late += sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+        total.changes_kept += observed("changes_read", "changes")
+        total.windows_emitted += observed("windows_emitted", "windows")
 
-    def observed(name: str, field: str) -> int:
-        total = 0
-        for p in progress:
-            m = (p.get("observedMetrics") or {}).get(name) or {}
-            m = m.asDict() if hasattr(m, "asDict") else m
-            total += int(m.get(field) or 0)
-        return total
+    def onQueryTerminated(self, event) -> None:
+        self.ended[str(event.runId)].set()
 
-    return StreamReport(len(progress), read, dropped, observed("changes_read", "changes"), observed("windows_emitted", "windows"))
+
+@cache
+def stream_counts(spark: SparkSession) -> StreamCounts:
+    """The counts of a session's streams, kept from the first call on."""
+    counts = StreamCounts()
+    spark.streams.addListener(counts)
+    return counts
+
+
+def report(query) -> StreamReport:
+    """Totals over all micro-batches of a run that :func:`run_window_sink` started: rows read, late drops, observed counts."""
+    counts, run = stream_counts(SparkSession.active()), str(query.runId)
+    if not query.isActive:
+        counts.ended[run].wait(60)  # the last counts arrive shortly after the end
+    return counts.reports[run]
 
 
 def start_with_state_partitions(writer, spark: SparkSession, state_partitions: int | None):
@@ -161,6 +193,7 @@ def run_window_sink(partials: DataFrame, sink_path: str, checkpoint: str, availa
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    stream_counts(partials.sparkSession)
     query = start_with_state_partitions(writer, partials.sparkSession, state_partitions)
     if available_now:
         query.awaitTermination()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from editpulse.operators import metrics as MX
 from editpulse.plans import store as ST
 from editpulse.plans.metrics import topic_minute_metrics
+from editpulse.sources.layers import LayeredTable
 from editpulse.sources.tables import read_table
 from tests.builders import GOLDEN, T0, topic_df
 
@@ -52,9 +53,39 @@ def test_compaction_keeps_totals_and_names(spark, scratch):
     assert got == {r.dt: 3 * r.change_count for r in minutes.collect()}
 
 
+def test_many_merges_leave_few_layers_to_read(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ST, "MOST_LAYERS", 5)
+    for i in range(23):
+        ST.apply_partials(spark, scratch, partials_df(spark, (i, i, 1)))
+    table = LayeredTable(spark, scratch)
+    assert len(table.snapshot().layers) < 5 and table.snapshot().last == 23
+    files = {f.rsplit("/", 1)[0] for part, schema in (("minutes", ST.MINUTES_SCHEMA), ("partials", ST.PARTIAL_KEY_SCHEMA)) for f in table.read(part, schema).inputFiles()}
+    assert len(files) <= 10
+    ST.apply_partials(spark, scratch, partials_df(spark, *[(i, i, 1) for i in range(25)]))  # all old ones again, two new
+    assert [r.change_count for r in ST.read_minutes(spark, scratch).collect()] == [25]
+    assert not ST.merge_minutes(spark, scratch, ST.read_minutes(spark, scratch), "partials@3")
+
+
+def test_merge_during_compaction_is_kept(spark, scratch, monkeypatch):
+    minutes = topic_minute_metrics(topic_df(spark, GOLDEN))
+    ST.merge_minutes(spark, scratch, minutes, "a")
+    add_up = ST.add_up_minutes
+
+    def merge_then_add_up(layers):
+        monkeypatch.setattr(ST, "add_up_minutes", add_up)
+        ST.merge_minutes(spark, scratch, minutes, "b")
+        return add_up(layers)
+
+    monkeypatch.setattr(ST, "add_up_minutes", merge_then_add_up)
+    ST.compact_minutes(spark, scratch)
+    got = {r.dt: r.change_count for r in ST.read_minutes(spark, scratch).collect()}
+    assert got == {r.dt: 2 * r.change_count for r in minutes.collect()}
+    assert not ST.merge_minutes(spark, scratch, minutes, "b")
+
+
 def lose_last_commit(path):
     """Leave the state of a merge that wrote its layer but crashed before its commit."""
-    max(Path(path, "commits").glob("0*")).unlink()
+    max(Path(path, "commits").glob("0*/0*")).unlink()
 
 
 def partials_df(spark, *rows):

@@ -126,6 +126,21 @@ def test_rollup_stream_ignores_replayed_partials(spark, scratch):
     assert dict(r.domain_count) == {"a_b": 3, "c": 3}
 
 
+def test_report_is_complete_when_spark_keeps_two_progress_entries(spark, ft):
+    key = "spark.sql.streaming.numRecentProgressUpdates"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "2")
+    try:
+        for start in range(6):
+            ft.add([ev(100 * start), ev(1)])  # from the second file on, the last one is late
+        r = MS.report(ft.run())
+    finally:
+        spark.conf.set(key, before)
+    assert (r.rows_read, r.changes_kept) == (12, 12)
+    still_open = 1
+    assert r.rows_dropped_late == 12 - still_open - sum(ft.windows().values()) == 3
+
+
 def test_report_counts_kept_changes_and_windows(ft):
     ft.add([ev(1), ev(2, meta={"domain": "canary"}), ev(15)])
     ft.add([ev(40)])
@@ -135,29 +150,6 @@ def test_report_counts_kept_changes_and_windows(ft):
     assert r.windows_emitted == 2
 
 
-def test_ingest_stream_restart_repeats_nothing(spark, scratch):
-    from editpulse.plans import ingest as I
-    from editpulse.streaming.ingest_stream import ingest_feed_stream
-    from tests.builders import frames_df
-
-    # made-up frames: two good payloads, a reject, a canary and a keep-alive
-    frames = ['data: {"id":1}', "data: {bad", 'data: {"id":2,"meta":{"domain":"canary"}}', ":ok", 'data: {"id":3}']
-    df = frames_df(spark, frames)
-    src = f"{scratch}/frames"
-    df.where("frame_id <= 2").write.parquet(f"{src}/a")
-    stream = lambda: spark.readStream.schema(df.schema).option("recursiveFileLookup", "true").parquet(src)
-    args = (f"{scratch}/messages", f"{scratch}/quarantine", f"{scratch}/ckpt")
-    ingest_feed_stream(spark, stream(), *args)
-    df.where("frame_id > 2").write.parquet(f"{src}/b")
-    out = ingest_feed_stream(spark, stream(), *args)
-    ingest_feed_stream(spark, stream(), *args)
-    got = sorted((r.frame_id, r.value) for r in spark.read.parquet(args[0]).collect())
-    want = sorted((r.frame_id, r.value) for r in I.ingest_values(I.feed_scan_frames(df)).collect())
-    assert got == want and [f for f, _ in got] == [1, 5]
-    assert [r.frame_id for r in spark.read.parquet(args[1]).collect()] == [2]
-    assert out.count() == 2
-
-
 def test_rollup_stream_restart_counts_once(spark, scratch):
     rows = [
         ("w1", 1, utc(T0), utc(T0), 2, 1, 1, 10, {"a.b": 2}),
