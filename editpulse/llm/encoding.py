@@ -11,14 +11,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Distinct words remembered per generation, two generations at a time (about 100 MB).
-CACHED_WORDS = 250_000
+# Distinct words remembered from slice to slice (about 60 MB).
+CACHED_WORDS = 1_000_000
+# Words that go through one encoding.
+LINE_WORDS = 500
 # Bytes of text handled at once inside a task.
 SLICE_BYTES = 8 << 20
 # A cut before a space between two ASCII letters never falls inside a token.
@@ -26,96 +27,124 @@ SAFE_CUT = re.compile(r"(?<=[A-Za-z])(?= [A-Za-z])")
 LONG_TEXT = 1 << 16
 
 
-def slices_by_bytes(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch into consecutive slices of about ``SLICE_BYTES`` of text, one row at least."""
+def slices_by_bytes(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into consecutive slices of about ``size`` bytes of a column, one row at least."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    part = (np.cumsum(sizes, dtype=np.int64) - sizes) // SLICE_BYTES
+    part = (np.cumsum(sizes, dtype=np.int64) - sizes) // size
     edges = np.flatnonzero(np.diff(part, prepend=-1)) if len(part) else np.array([], int)
     for start, end in zip(edges, [*edges[1:], len(part)]):
         yield batch.slice(start, end - start)
 
 
+def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs ``values[start : start + size]``, end to end."""
+    shift = np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+    return values[shift + np.arange(len(shift))]
+
+
 class WordEncoder:
     """Encodes with a tokenizer that drops white space: each distinct word once."""
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
-        self.recent: dict[str, bytes] = {"": b""}
-        self.older: dict[str, bytes] = {}
         ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
         # Plain ASCII needs no Unicode normalisation; where case doesn't matter, lower-casing is all that is left of it.
         self.plain = None
         if ids("Some WORDS, it's 12") == ids("some words, it's 12"):
             self.plain = type(tokenizer).from_str(tokenizer.to_str())
             self.plain.normalizer = None
+        self.stops = all(ids(f"word{stop}") == ids("word") + ids(stop) for stop in ".,")
         # A separator word whose single token no other word can yield.
         self.mark = next((mark for mark in "|~^¤" if len(ids(mark)) == 1), None)
         self.mark_id = ids(self.mark)[0] if self.mark else None
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = pa.array([], pa.string())
+        self.ids, self.starts, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit numbers (null: none)."""
-        words, dictionary, per_text = self._split(texts)
-        value, words = self._values(dictionary).__getitem__, iter(words.tolist())
-        return [b"".join(map(value, islice(words, n))) for n in per_text.tolist()]
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and how many each has (null: none)."""
+        parts, per_text = self._parts(texts)
+        sizes = self.sizes[parts]
+        return gather(self.ids, self.starts[parts], sizes), self._per_text(sizes, per_text)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text (null: none)."""
-        words, dictionary, per_text = self._split(texts)
-        values = self._values(dictionary)
-        lengths = np.fromiter(map(len, values), np.int64, len(values)) // 4
-        total, ends = np.concatenate([[0], np.cumsum(lengths[words])]), np.cumsum(per_text)
-        return total[ends] - total[ends - per_text]
+        parts, per_text = self._parts(texts)
+        return self._per_text(self.sizes[parts], per_text)
 
     @staticmethod
-    def _split(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
+    def _per_text(sizes: np.ndarray, per_text: np.ndarray) -> np.ndarray:
+        total, ends = np.concatenate([[0], np.cumsum(sizes)]), np.cumsum(per_text)
+        return total[ends] - total[ends - per_text]
+
+    def _parts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers in ``known`` of the parts of the texts, and how many parts each text has.
+
+        A word is two parts: itself, and a full stop or comma after its last letter if the tokenizer splits there.
+        """
         lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-        words = lists.flatten().dictionary_encode()
-        return words.indices.to_numpy(), words.dictionary.to_pylist(), np.diff(lists.offsets.to_numpy())
-
-    def _values(self, words: list[str]) -> list[bytes]:
-        recent, older = self.recent, self.older
-        values = list(map(recent.get, words))
-        missing = []
-        for i, value in enumerate(values):
-            if value is None:
-                word = words[i]
-                if word in older:
-                    values[i] = recent[word] = older[word]
-                else:
-                    missing.append(word)
-        recent.update(self._encode_words(missing))
-        values = [recent[words[i]] if value is None else value for i, value in enumerate(values)]
-        if len(recent) > CACHED_WORDS:
-            self.recent, self.older = {"": b""}, recent
-        return values
-
-    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Each word with its ids; many words go through one encoding, between separators."""
-        plain, other, alone = [], [], []
-        for word in words:
-            if self.mark is None or self.mark in word:
-                alone.append(word)
-            elif self.plain and word.isascii() and "<" not in word:  # special strings keep their case
-                plain.append(word)
-            else:
-                other.append(word)
-        for word, encoding in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
-            yield word, np.array(encoding.ids, "<u4").tobytes()
-        for tokenizer, group, case in ((self.plain, plain, str.lower), (self.tokenizer, other, str)):
-            for at in range(0, len(group), 64_000):
-                block = group[at : at + 64_000]
-                lines = [case(f" {self.mark} ".join(block[i : i + 500])) for i in range(0, len(block), 500)]
-                yield from zip(block, self._cut(tokenizer.encode_batch_fast(lines, add_special_tokens=False)))
-
-    def _cut(self, encodings) -> Iterator[bytes]:
-        for encoding in encodings:
-            ids = np.array(encoding.ids, "<u4")
-            marks = (np.flatnonzero(ids == self.mark_id) * 4).tolist()
-            raw, start = ids.tobytes(), 0
-            for end in marks:
-                yield raw[start:end]
-                start = end + 4
-            yield raw[start:]
+        coded = lists.flatten().dictionary_encode()
+        words, n = coded.dictionary, len(coded.dictionary)
+        if self.plain:
+            words = pc.if_else(pc.and_not(pc.string_is_ascii(words), pc.match_substring(words, "<")), pc.ascii_lower(words), words)
+        if self.stops:
+            stopped = pc.match_substring_regex(words, "[A-Za-z][.,]$")
+            stops = pc.if_else(stopped, pc.utf8_slice_codeunits(words, -1), "")
+            words = pa.concat_arrays([pc.if_else(stopped, pc.utf8_slice_codeunits(words, 0, -1), words), stops])
+        numbers = self._numbers(words)
+        parts = numbers.reshape(-1, n)[:, coded.indices.to_numpy()]
+        return parts.ravel("F"), np.diff(lists.offsets.to_numpy()) * len(parts)
+
+    def _numbers(self, words: pa.Array) -> np.ndarray:
+        if len(self.known) > CACHED_WORDS:
+            self._forget()
+        coded = words.dictionary_encode()
+        numbers = pc.index_in(coded.dictionary, value_set=self.known)
+        new = numbers.is_null().to_numpy(zero_copy_only=False)
+        numbers = pc.fill_null(numbers, 0).to_numpy().astype(np.int64)
+        numbers[new] = self._learn(coded.dictionary.filter(pa.array(new)))
+        return numbers[coded.indices.to_numpy()]
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Encode words and add them to ``known``; their numbers there."""
+        alone = pc.equal(words, "")
+        if self.mark:
+            alone = pc.or_(alone, pc.match_substring(words, self.mark))
+        else:
+            alone = pc.or_(alone, True)
+        # These are lower-cased already; special strings keep their case, so words that may hold one aren't.
+        plain = pc.and_not(pc.and_(pc.string_is_ascii(words), bool(self.plain)), pc.or_(alone, pc.match_substring(words, "<")))
+        numbers = np.zeros(len(words), np.int64)
+        other = pc.invert(pc.or_(alone, plain))
+        for mask, encode in ((alone, self._encode_alone), (plain, self._encode_plain), (other, self._encode_joined)):
+            group = words.filter(mask)
+            numbers[mask.to_numpy(zero_copy_only=False)] = len(self.known) + np.arange(len(group))
+            ids, sizes = encode(group)
+            self.known = pa.concat_arrays([self.known, group])
+            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
+            self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
+        return numbers
+
+    def _encode_alone(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = [x.ids for x in self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
+        return np.array([i for x in ids for i in x], np.uint32), np.array([len(x) for x in ids], np.int64)
+
+    def _encode_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return self._encode_joined(words, self.plain)
+
+    def _encode_joined(self, words: pa.Array, tokenizer=None) -> tuple[np.ndarray, np.ndarray]:
+        """Many words go through one encoding, between separators."""
+        edges = pa.array([*range(0, len(words), LINE_WORDS), len(words)], pa.int32())
+        lines = pc.binary_join(pa.ListArray.from_arrays(edges, words), f" {self.mark} ").to_pylist() if len(words) else []
+        found = [np.zeros(0, np.uint32)]
+        for at in range(0, len(lines), 128):
+            for encoding in (tokenizer or self.tokenizer).encode_batch_fast(lines[at : at + 128], add_special_tokens=False):
+                found += [np.array(encoding.ids, np.uint32), np.array([self.mark_id], np.uint32)]
+        ids = np.concatenate(found)
+        ends = np.flatnonzero(ids == self.mark_id)
+        return ids[ids != self.mark_id], np.diff(ends, prepend=-1) - 1
 
 
 class TextEncoder:
@@ -125,15 +154,16 @@ class TextEncoder:
         self.encode_batch = encode_batch
         self.cut = cut
 
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit numbers (null: none)."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and how many each has (null: none)."""
         parts = [list(self._parts(text or "")) for text in texts.to_pylist()]
-        ids = (np.array(x, "<u4").tobytes() for x in self.encode_batch([p for text in parts for p in text]))
-        return [b"".join(islice(ids, len(text))) for text in parts]
+        ids = [np.array(x, np.uint32) for x in self.encode_batch([p for text in parts for p in text])]
+        ends = np.cumsum([0, *map(len, ids)])[np.cumsum([0, *map(len, parts)])]
+        return np.concatenate([np.zeros(0, np.uint32), *ids]), np.diff(ends)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text (null: none)."""
-        return np.array([len(ids) // 4 for ids in self.encode(texts)], np.int64)
+        return self.encode(texts)[1]
 
     def _parts(self, text: str) -> Iterator[str]:
         start = 0
@@ -143,6 +173,16 @@ class TextEncoder:
         yield text[start:]
 
 
+def with_end(ids: np.ndarray, sizes: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """Close each text's ids with ``end``."""
+    longer = sizes + 1
+    closed = np.full(longer.sum(), end, np.uint32)
+    last = np.zeros(len(closed), bool)
+    last[np.cumsum(longer) - 1] = True
+    closed[~last] = ids
+    return closed, longer
+
+
 def load_encoder(path: str) -> WordEncoder | TextEncoder:
     """The encoder for a tokenizer file: ``.json`` of tokenizers, ``.model`` of sentencepiece.
 

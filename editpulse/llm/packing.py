@@ -13,12 +13,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editpulse.llm.encoding import load_encoder, slices_by_bytes
+from editpulse.llm.encoding import load_encoder, slices_by_bytes, with_end
 from editpulse.llm.staging import Stage
 from editpulse.sources.tables import read_table
 
-# The end id that closes each document, as a little-endian 32-bit number.
-END = (1).to_bytes(4, "little")
+# The end id that closes each document.
+END = 1
 # Pieces packed together: enough for a few tenths of a per cent of padding, small enough for any task.
 GROUP_PIECES = 4096
 
@@ -39,12 +39,15 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFrame
         for batch in batches:
             for part in slices_by_bytes(batch):
                 rows = []
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text"))):
-                    raw, total = memoryview(ids + END), len(ids) // 4 + 1
+                ids, sizes = with_end(*encoder.encode(part.column("text")), END)
+                raw, at = memoryview(ids.astype("<u4").tobytes()), 0
+                for doc_id, total in zip(part.column("doc_id").to_pylist(), sizes.tolist()):
                     for start in range(0, total, capacity):
-                        piece = raw[4 * start : 4 * (start + capacity)]
-                        rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), total, lot))
+                        length = min(capacity, total - start)
+                        piece = raw[4 * (at + start) : 4 * (at + start + length)]
+                        rows.append((doc_id, start, length, zlib.crc32(piece), total, lot))
                         lot += 1
+                    at += total
                 columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "lot"])
 

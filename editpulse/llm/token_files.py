@@ -21,40 +21,70 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editpulse.llm.encoding import load_encoder, slices_by_bytes
+from editpulse.llm.encoding import load_encoder, slices_by_bytes, with_end
 from editpulse.llm.staging import Stage
 from editpulse.session import fresh_path
 from editpulse.sources.tables import read_table
 
-# The end id that closes each document, as a little-endian 32-bit number.
-END = (1).to_bytes(4, "little")
+# The end id that closes each document.
+END = 1
 # Documents per output file, about 100 MB of coded ids.
 FILE_DOCUMENTS = 100_000
 MOST_FILES = 20_000
 
 # Byte counts of the four numbers that each control byte describes.
-WIDTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
-KEEP = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
+WIDTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1).astype(np.uint8)
+# Coded bytes that a task handles at once, a few million ids.
+CODED_BYTES = 4 << 20
 
 
-def encode_numbers(numbers: np.ndarray) -> tuple[bytes, bytes]:
-    """Control bytes and data bytes of unsigned 32-bit numbers."""
+def encode_numbers(numbers: np.ndarray, sizes: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Control bytes and data bytes of each document's unsigned 32-bit numbers, which lie end to end."""
     numbers = numbers.astype("<u4")
-    widths = 1 + (numbers > 0xFF) + (numbers > 0xFFFF) + (numbers > 0xFFFFFF)
-    codes = np.zeros(-(-len(numbers) // 4) * 4, np.uint8)
-    codes[: len(numbers)] = widths - 1
+    widths = 1 + (numbers > 0xFF) + (numbers > 0xFFFF).view(np.uint8) + (numbers > 0xFFFFFF).view(np.uint8)
+    groups = -(-sizes // 4)  # control bytes describe four numbers of one document
+    codes = np.zeros(4 * groups.sum(), np.uint8)
+    codes[_places(groups, sizes)] = widths - 1
     control = codes.reshape(-1, 4) @ np.array([1, 4, 16, 64], np.uint8)
-    data = numbers.view(np.uint8).reshape(-1, 4)[np.arange(4) < widths[:, None]]
-    return control.astype(np.uint8).tobytes(), data.tobytes()
+    data = numbers.view(np.uint8).reshape(-1, 4)[np.arange(4, dtype=np.uint8) < widths[:, None]]
+    ends = np.concatenate([[0], np.cumsum(widths, dtype=np.int64)])[np.cumsum(sizes)]
+    return _binary(control.astype(np.uint8), np.cumsum(groups)), _binary(data, ends)
 
 
-def decode_numbers(control: bytes, data: bytes, n: int) -> np.ndarray:
-    """The ``n`` numbers that :func:`encode_numbers` coded."""
-    widths = WIDTHS[np.frombuffer(control, np.uint8)].reshape(-1)[:n]
-    starts = np.cumsum(widths) - widths
-    padded = np.frombuffer(data + b"\0\0\0", np.uint8).astype(np.uint32)
-    words = padded[:-3] | padded[1:-2] << 8 | padded[2:-1] << 16 | padded[3:] << 24
-    return words[starts] & KEEP[widths]
+def decode_numbers(control: pa.Array, data: pa.Array, sizes: np.ndarray) -> np.ndarray:
+    """The numbers that :func:`encode_numbers` coded, those of all documents end to end."""
+    widths = WIDTHS[_bytes(control)].reshape(-1)[_places(-(-sizes // 4), sizes)]
+    starts = np.cumsum(widths, dtype=np.int64) - widths
+    padded = np.concatenate([_bytes(data), np.zeros(3, np.uint8)])
+    numbers = padded[starts].astype(np.uint32)
+    for i in (1, 2, 3):
+        longer = np.flatnonzero(widths > i)
+        numbers[longer] |= padded[starts[longer] + i].astype(np.uint32) << np.uint32(8 * i)
+    return numbers
+
+
+def _places(groups: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Where each number lies if every document's numbers are padded to whole groups of four."""
+    return np.repeat(4 * (np.cumsum(groups) - groups) - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def _binary(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    offsets = np.concatenate([[0], ends]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def _bytes(rows: pa.Array) -> np.ndarray:
+    """The bytes of all rows of a binary column, end to end."""
+    offsets = np.frombuffer(rows.buffers()[1], np.int32)[rows.offset : rows.offset + len(rows) + 1]
+    return np.frombuffer(rows.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+
+
+def coded_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Slices of coded documents with all their numbers and how many each document has."""
+    for batch in batches:
+        for part in slices_by_bytes(batch, "data", CODED_BYTES):
+            sizes = part.column("n_tokens").to_numpy()
+            yield part, decode_numbers(part.column("control"), part.column("data"), sizes), sizes
 
 
 def tokenized(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -64,9 +94,8 @@ def tokenized(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         encoder = load_encoder(tokenizer_path)
         for batch in batches:
             for part in slices_by_bytes(batch):
-                ids = [np.frombuffer(x + END, "<u4") for x in encoder.encode(part.column("text"))]
-                coded = zip(*map(encode_numbers, ids))
-                columns = [part.column("doc_id").cast(pa.int64()), pa.array(map(len, ids), pa.int64()), *(pa.array(c, pa.binary()) for c in coded)]
+                ids, sizes = with_end(*encoder.encode(part.column("text")), END)
+                columns = [part.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), *encode_numbers(ids, sizes)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "control", "data"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id bigint, n_tokens bigint, control binary, data binary")
@@ -80,11 +109,10 @@ def ids_by_frequency(coded: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
-        for batch in batches:
-            for row in batch.to_pylist():
-                found = np.bincount(decode_numbers(row["control"], row["data"], row["n_tokens"]), minlength=len(total))
-                found[: len(total)] += total
-                total = found
+        for _, ids, _ in coded_slices(batches):
+            found = np.bincount(ids, minlength=len(total))
+            found[: len(total)] += total
+            total = found
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen], pa.int64())], ["id", "n"])
 
@@ -118,17 +146,12 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str) -> None:
 
     def recode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = None
-        for batch in batches:
-            rows = []
-            for row in batch.to_pylist():
-                start = first[row["shard"]] if start is None else start
-                ranks = rank_of[decode_numbers(row["control"], row["data"], row["n_tokens"])]
-                rows.append((row["doc_id"], start, row["n_tokens"], *encode_numbers(ranks)))
-                start += row["n_tokens"]
-            if rows:
-                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
-                columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "control", "data"])
+        for part, ids, sizes in coded_slices(batches):
+            start = first[part.column("shard")[0].as_py()] if start is None else start
+            starts = start + np.cumsum(sizes) - sizes
+            start += int(sizes.sum())
+            columns = [part.column("doc_id"), pa.array(starts, pa.int64()), part.column("n_tokens"), *encode_numbers(rank_of[ids], sizes)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "control", "data"])
 
     ordered = sharded.repartitionById(len(bounds) + 1, F.col("shard").cast("int")).sortWithinPartitions("doc_id", "n_tokens", "control", "data")
     coded = ordered.mapInArrow(recode, "doc_id bigint, start bigint, n_tokens bigint, control binary, data binary")
@@ -142,10 +165,10 @@ def read_ids(spark: SparkSession, path: str, summarize, schema: str) -> DataFram
     names = [field.split()[0] for field in schema.split(", ")]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [summarize(r["doc_id"], r["start"], ids[decode_numbers(r["control"], r["data"], r["n_tokens"])]) for r in batch.to_pylist()]
-            if rows:
-                yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in rows])
+        for part, ranks, sizes in coded_slices(batches):
+            texts = np.split(ids[ranks], np.cumsum(sizes)[:-1])
+            rows = map(summarize, part.column("doc_id").to_pylist(), part.column("start").to_pylist(), texts)
+            yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in rows])
 
     return spark.read.parquet(f"{path}/documents").mapInArrow(decode, schema)
 

@@ -24,6 +24,7 @@ TEXTS = [
     "é ́x É ß ΑΣ ΑΣ. 日本語 12 345",
     "word " * 5000 + "x" * 9000,
     "Hello there, it's a test.\nIt isn't long",
+    "a. A, b.. ..c, é. é, 5. 5, It's. don't, x., <b. <B, . , <|endoftext|>. <|ENDOFTEXT|>, E\u0301a, ſ. K,",
 ]
 
 
@@ -41,7 +42,8 @@ def direct(text):
 def test_encoders_equal_the_library(name):
     path = os.path.join(FOLDER, name)
     encoder = encoding.load_encoder(path)
-    ids = [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(pa.array(TEXTS))]
+    ids, sizes = encoder.encode(pa.array(TEXTS))
+    ids = [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])]
     if name.endswith(".model"):
         from sentencepiece import SentencePieceProcessor
 
@@ -111,12 +113,15 @@ def test_first_fit_decreasing_equals_a_plain_search():
         room[b] -= lengths[i]
 
 
-@pytest.mark.parametrize("n", [0, 1, 4, 5, 1000])
-def test_number_coding_round_trip(n):
+@pytest.mark.parametrize("sizes", [[], [0], [1], [4, 0, 5], [1000, 1, 2, 3, 4, 5]])
+def test_number_coding_round_trip(sizes):
+    n = sum(sizes)
     numbers = np.random.default_rng(n).integers(0, 2**32, n) >> np.random.default_rng(n + 1).integers(0, 32, n)
-    control, data = token_files.encode_numbers(numbers)
-    assert len(control) == -(-n // 4)
-    assert token_files.decode_numbers(control, data, n).tolist() == numbers.tolist()
+    control, data = token_files.encode_numbers(numbers, np.array(sizes, np.int64))
+    assert [len(c) for c in control.to_pylist()] == [-(-size // 4) for size in sizes]
+    assert token_files.decode_numbers(control, data, np.array(sizes, np.int64)).tolist() == numbers.tolist()
+    if len(sizes) > 1:
+        assert token_files.decode_numbers(control[1:], data[1:], np.array(sizes[1:])).tolist() == numbers[sizes[0] :].tolist()
 
 
 def test_token_files_round_trip(spark, docs):
@@ -125,7 +130,7 @@ def test_token_files_round_trip(spark, docs):
     want = [(r.doc_id, [*direct(r.text), 1]) for r in docs.collect()]
     assert sorted((str(r.doc_id), r.ids) for r in rows) == sorted((str(d), ids) for d, ids in want)
     rows.sort(key=lambda r: r.start)
-    assert [r.doc_id for r in rows] == [None, 0, 1, 2, 3, 3, 4, 5, 6, 7, 8]
+    assert [r.doc_id for r in rows] == [None, 0, 1, 2, 3, 3, 4, 5, 6, 7, 8, 9]
     at = 0
     for r in rows:
         assert r.start == at
