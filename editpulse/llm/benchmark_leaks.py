@@ -2,13 +2,13 @@
 
 Documents are read in windows of each item's size.  A window and an item whose
 SimHash fingerprints are near are compared shingle by shingle, counting repeats.
-Windows are laid only where a document shares a shingle with an item: a window
-similar enough must hold one of any fifth of the item's shingles.
+Windows lie at every place where enough of an item's shingles are near each other,
+in any order: elsewhere none can be similar enough.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from editpulse.llm.staging import Stage
@@ -20,8 +20,8 @@ SIMILARITY = 0.8
 # Fingerprints up to RADIUS bits apart agree in one of BLOCKS bytes up to RADIUS // BLOCKS bits.
 BLOCKS = 8
 RADIUS = 23
-# Items whose shingles are held in a task at once; larger benchmarks take several rounds over the documents.
-ROUND_ITEMS = 2000
+
+WINDOW = ["doc_id", "version", "start", "size"]
 
 
 def shingles(words: Column) -> Column:
@@ -30,11 +30,6 @@ def shingles(words: Column) -> Column:
     return F.slice(hashes, 1, F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(0)))
 
 
-def numbered(hashes: Column) -> Column:
-    """Tell repeats of a shingle apart by their number, so that set operations count them."""
-    return F.transform(hashes, lambda h, i: F.xxhash64(h, F.size(F.filter(F.slice(hashes, 1, i + 1), lambda x: x == h))))
-
-
 def with_fingerprint(rows: DataFrame, key: list[str]) -> DataFrame:
     """``key`` and the SimHash ``print`` of the column ``shingles``, as eight bytes."""
     bits = rows.select(*key, F.explode("shingles").alias("hash"))
@@ -54,7 +49,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Leaks of ``benchmark(item_id, text)`` in ``docs(doc_id, text)``.
 
     One row per document, item and place: ``doc_id, item_id, start`` (word),
-    ``n_words, similarity``.  Letter case and white space don't matter.  Items
+    ``n_words, similarity``, from the most similar of overlapping windows.  Letter case and white space don't matter.  Items
     under five words, null texts and rows without id give no leak, repeated
     rows give theirs once, and other columns are ignored.
     """
@@ -64,44 +59,52 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def versioned_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Like ``find_leaks``, with a ``version`` (hash of the text), as one ``doc_id`` may come with several texts."""
     items = Stage(benchmark_items(benchmark.where("item_id IS NOT NULL")), "benchmark-items").df
-    rounds = max(1, -(-items.count() // ROUND_ITEMS))
-    leaks = None
-    for i in range(rounds):
-        found = _find(docs, items.where(F.pmod(F.xxhash64("item_id"), F.lit(rounds)) == i))
-        leaks = found if leaks is None else leaks.union(found)
-    return leaks
-
-
-def _find(docs: DataFrame, items: DataFrame) -> DataFrame:
-    # Any window similar enough holds one of these; their number is bounded by ROUND_ITEMS and the items' length.
-    needed = F.slice(F.array_distinct("shingles"), 1, F.floor(F.size("shingles") * (1 - SIMILARITY)).cast("int") + 1)
-    wanted = [r[0] for r in items.select(F.explode(needed)).distinct().collect()]
-    words = docs.where("doc_id IS NOT NULL").select("doc_id", F.xxhash64("text").alias("version"), split_words(F.lower("text")).alias("words"))
-    hashed = words.select("doc_id", "version", F.inline(F.array(F.struct("words", shingles(F.col("words")).alias("shingles")))))
-    suspects = Stage(hashed.where(F.arrays_overlap("shingles", F.lit(wanted).cast("array<bigint>"))), "suspects").df
-
-    places = items.select("item_id", "size", F.posexplode("shingles").alias("at", "hash"))
-    shared = suspects.select("doc_id", "version", F.size("words").alias("n"), F.posexplode("shingles").alias("place", "hash")).join(places, "hash")
-    start = F.greatest(F.least(F.col("place") - F.col("at"), F.col("n") - F.col("size")), F.lit(0))
-    laid = shared.select("doc_id", "version", start.alias("start"), "size").distinct()
-    window = F.slice("shingles", F.col("start") + 1, F.col("size") - SHINGLE_WORDS + 1)
-    windows = suspects.dropDuplicates(["doc_id", "version"]).join(laid, ["doc_id", "version"]).select("doc_id", "version", "start", "size", window.alias("shingles"))
-    windows = Stage(windows.where(F.size("shingles") > 0), "windows").df
-
-    prints = with_fingerprint(windows, ["doc_id", "version", "start", "size"])
+    # The planner sees the size of this table and sends it to all tasks, or sorts both sides if it is large.
+    wanted = Stage(items.select("item_id", "size", F.explode(F.array_distinct("shingles")).alias("hash")), "benchmark-shingles").df
+    texts = docs.where("doc_id IS NOT NULL").select("doc_id", F.xxhash64("text").alias("version"), "text")
+    windows = Stage(lay_windows(texts, wanted), "windows").df
+
+    hashed = texts.join(windows.select("doc_id", "version").distinct(), ["doc_id", "version"], "left_semi").dropDuplicates(["doc_id", "version"])
+    hashed = hashed.select("doc_id", "version", shingles(split_words(F.lower("text"))).alias("all"))
+    window = F.slice("all", F.col("start") + 1, F.col("size") - SHINGLE_WORDS + 1)
+    windows = Stage(hashed.join(windows, ["doc_id", "version"]).select(*WINDOW, window.alias("shingles")), "window-shingles").df
+
     byte = lambda c: F.posexplode(c).alias("block", "byte")
     near = F.filter(F.sequence(F.lit(0), F.lit(255)), lambda x: F.bit_count(x) <= RADIUS // BLOCKS)
     keys = items.select("item_id", "size", F.col("print").alias("item_print"), byte("print")).withColumn("byte", F.explode(F.transform(near, lambda x: x.bitwiseXOR(F.col("byte")))))
     distance = F.aggregate(F.zip_with("print", "item_print", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda a, b: a + b)
-    met = prints.select("doc_id", "version", "start", "size", "print", byte("print")).join(keys, ["size", "block", "byte"])
-    pairs = met.where(distance <= RADIUS).select("doc_id", "version", "start", "size", "item_id").distinct()
-
-    ours, theirs = items.select("item_id", numbered(F.col("shingles")).alias("theirs")), windows.withColumn("ours", numbered(F.col("shingles"))).drop("shingles")
-    both = pairs.join(theirs, ["doc_id", "version", "start", "size"]).join(ours, "item_id")
-    common = F.size(F.array_intersect("ours", "theirs"))
-    similarity = common / (F.size("ours") + F.size("theirs") - common)
-    found = both.select("doc_id", "version", "item_id", "start", F.col("size").alias("n_words"), similarity.alias("similarity"))
-    return found.where(F.col("similarity") >= SIMILARITY).distinct()
+    met = with_fingerprint(windows, WINDOW).select(*WINDOW, "print", byte("print")).join(keys, ["size", "block", "byte"])
+    pairs = met.where(distance <= RADIUS).select(*WINDOW, "item_id").distinct()
+
+    count = lambda rows, key, name: rows.select(*key, F.explode("shingles").alias("hash")).groupBy(*key, "hash").agg(F.count("*").alias(name))
+    both = pairs.join(count(windows, WINDOW, "ours"), WINDOW).join(count(items.dropDuplicates(["item_id"]), ["item_id"], "theirs"), ["item_id", "hash"])
+    common = both.groupBy(*WINDOW, "item_id").agg(F.sum(F.least("ours", "theirs")).alias("common"))
+    sizes = windows.select(*WINDOW, (F.size("shingles") + F.col("size") - SHINGLE_WORDS + 1).alias("sizes"))
+    found = common.join(sizes, WINDOW).withColumn("similarity", F.col("common") / (F.col("sizes") - F.col("common")))
+    found = found.where(F.col("similarity") >= SIMILARITY)
+
+    millionths = F.floor(F.col("start") * 1_000_000 / F.col("size"))  # of a window
+    overlapping = Window.partitionBy("doc_id", "version", "item_id").orderBy(millionths).rangeBetween(-999_999, 999_999)
+    rank = F.struct("similarity", -F.col("start"))
+    best = found.withColumn("best", F.max(rank).over(overlapping) == rank).where("best")
+    return best.select("doc_id", "version", "item_id", "start", F.col("size").alias("n_words"), "similarity")
+
+
+def lay_windows(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Places of item-sized windows in which enough shingles are ones of an item to be similar, whatever their order.
+
+    Moving a window on to the next shared shingle loses none, so windows start at those, or end with the text.
+    """
+    hashed = texts.select("doc_id", "version", shingles(split_words(F.lower("text"))).alias("all"))
+    placed = hashed.select("doc_id", "version", F.size("all").alias("n"), F.posexplode("all").alias("place", "hash"))
+    shared = placed.join(wanted, "hash").groupBy("doc_id", "version", "n", "item_id", "size").agg(F.array_sort(F.collect_set("place")).alias("places"))
+    full = F.col("size") - SHINGLE_WORDS + 1
+    # a / (full + window - a) >= SIMILARITY, for a shared shingles
+    least = F.ceil(SIMILARITY / (1 + SIMILARITY) * (full + F.least(full, "n")) - 1e-9).cast("int")
+    shared = shared.select("*", full.alias("full"), least.alias("least")).where(F.size("places") >= F.col("least"))
+    near = F.filter("places", lambda p, i: F.get("places", i + F.col("least") - 1) - p < F.col("full"))
+    start = F.greatest(F.least("place", F.col("n") - F.col("full")), F.lit(0)).alias("start")
+    return shared.select("*", F.explode(near).alias("place")).select("doc_id", "version", start, "size").distinct()
 
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -51,3 +51,40 @@ def test_one_id_with_several_texts(spark):
     benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id bigint, text string")
     assert {(r.doc_id, r.item_id, r.start) for r in find_leaks(docs, benchmark).where("similarity = 1").collect()} == {(1, 0, 0), (1, 1, 1), (1, 2, 2)}
     assert [r.text for r in drop_leaking(docs, benchmark).collect()] == texts[3:]
+
+
+def test_changed_items_anywhere_equal_a_search_of_all_windows(spark):
+    """Items with swapped, inserted, deleted and replaced parts: every similar window's document is found."""
+    rng = random.Random(8)
+    text = lambda n: [rng.choice("bcdfghklmnprst") + rng.choice("aeiou") + rng.choice("bcdfghklmnprst") for _ in range(n)]
+    items = {i: text(n) for i, n in enumerate([30, 60, 60, 120])}
+    docs = {}
+    for i in range(120):
+        item = list(items[i % 4])
+        for _ in range(i % 3 + 1):
+            at, n = rng.randrange(len(item)), rng.randrange(1, 4)
+            match rng.choice(["swap", "insert", "delete", "replace"]):
+                case "swap":
+                    item = item[at:] + item[:at]
+                case "insert":
+                    item[at:at] = text(n)
+                case "delete":
+                    del item[at : at + n]
+                case "replace":
+                    item[at : at + n] = text(n)
+        docs[i] = text(rng.randrange(0, 40)) + item + text(rng.randrange(0, 40))
+    docs[500] = text(12) + items[1][30:] + items[1][:30] + text(70)
+    want = {}
+    for i, words in docs.items():
+        for j, item in items.items():
+            starts = range(max(1, len(words) - len(item) + 1))
+            best = max(similarity(shingled(words[s : s + len(item)]), shingled(item)) for s in starts)
+            if best >= 0.8:
+                want[i, j] = best
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in docs.items()], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id bigint, text string")
+    got = {}
+    for r in find_leaks(table, benchmark).collect():
+        got[r.doc_id, r.item_id] = max(r.similarity, got.get((r.doc_id, r.item_id), 0))
+    assert (500, 1) in want and 30 < len(want) < 120
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-9 for k in want)
