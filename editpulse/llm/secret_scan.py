@@ -62,6 +62,8 @@ WORDS = """
     naturaleza querido respuesta seguridad trabajador universidad
 """.split()
 
+# Matches whose places are worked out together.
+RUN = 256
 SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
@@ -76,7 +78,16 @@ def find_all(text: Column, pattern: str, group: int = 0) -> Column:
         return F.struct(end.alias("at"), F.when(part["found"].isNull(), state["spans"]).otherwise(F.concat(state["spans"], span)).alias("spans"))
 
     none = F.array().cast(SPANS)
-    spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda state: state["spans"])
+    place = lambda at, parts: F.aggregate(parts, F.struct(at.alias("at"), none.alias("spans")), add)
+
+    def add_run(state: Column, run: Column) -> Column:
+        placed = lambda found: F.struct(found["at"].alias("at"), F.concat(state["runs"], F.array(found["spans"])).alias("runs"))
+        return let(place(state["at"], run), placed)
+
+    # Appending copies a list, so matches are placed in runs: time then grows with a text, not with its square.
+    runs = lambda parts: F.transform(F.sequence(F.lit(0), F.size(parts) - 1, F.lit(RUN)), lambda first: F.slice(parts, first + 1, F.lit(RUN)))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("runs"))
+    spans = F.aggregate(let(parts, runs), start, add_run, lambda state: F.flatten(state["runs"]))
     return F.when(text.rlike(pattern), spans).otherwise(none)
 
 
