@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from editpulse.llm.staging import Stage
-from editpulse.llm.text import split_words
+from editpulse.llm.text import let, split_words
 from editpulse.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -65,7 +65,7 @@ def versioned_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     windows = Stage(lay_windows(texts, wanted), "windows").df
 
     hashed = texts.join(windows.select("doc_id", "version").distinct(), ["doc_id", "version"], "left_semi").dropDuplicates(["doc_id", "version"])
-    hashed = hashed.select("doc_id", "version", shingles(split_words(F.lower("text"))).alias("all"))
+    hashed = hashed.select("doc_id", "version", let(split_words(F.lower("text")), shingles).alias("all"))
     window = F.slice("all", F.col("start") + 1, F.col("size") - SHINGLE_WORDS + 1)
     windows = Stage(hashed.join(windows, ["doc_id", "version"]).select(*WINDOW, window.alias("shingles")), "window-shingles").df
 
@@ -95,8 +95,9 @@ def lay_windows(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
     Moving a window on to the next shared shingle loses none, so windows start at those, or end with the text.
     """
-    hashed = texts.select("doc_id", "version", shingles(split_words(F.lower("text"))).alias("all"))
-    placed = hashed.select("doc_id", "version", F.size("all").alias("n"), F.posexplode("all").alias("place", "hash"))
+    hashed = texts.select("doc_id", "version", let(split_words(F.lower("text")), shingles).alias("all"))
+    counted = hashed.select("doc_id", "version", F.size("all").alias("n"), "all")  # once for each text, not for each shingle
+    placed = counted.select("doc_id", "version", "n", F.posexplode("all").alias("place", "hash"))
     shared = placed.join(wanted, "hash").groupBy("doc_id", "version", "n", "item_id", "size").agg(F.array_sort(F.collect_set("place")).alias("places"))
     full = F.col("size") - SHINGLE_WORDS + 1
     # a / (full + window - a) >= SIMILARITY, for a shared shingles
