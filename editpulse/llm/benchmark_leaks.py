@@ -83,7 +83,7 @@ def versioned_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = common.join(sizes, WINDOW).withColumn("similarity", F.col("common") / (F.col("sizes") - F.col("common")))
     found = found.where(F.col("similarity") >= SIMILARITY)
 
-    millionths = F.floor(F.col("start") * 1_000_000 / F.col("size"))  # of a window
+    millionths = F.floor(F.col("start").cast("long") * 1_000_000 / F.col("size"))  # of a window
     overlapping = Window.partitionBy("doc_id", "version", "item_id").orderBy(millionths).rangeBetween(-999_999, 999_999)
     rank = F.struct("similarity", -F.col("start"))
     best = found.withColumn("best", F.max(rank).over(overlapping) == rank).where("best")
