@@ -229,16 +229,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, bi
     """One row of each group of near-duplicates, the one with the smallest ``doc_id``, with all columns.
 
     Of rows that repeat this ``doc_id`` and text one stays.  Rows without id are
-    all kept, since nothing tells which of them a group could do without.
+    all kept, since nothing tells which of them a group could do without.  Other
+    columns may have any name.
     """
     groups = print_groups(Stage(fingerprints(docs, shingle_words), "fingerprints").df, bits)
-    first = groups.groupBy("group").agg(F.min("first").alias("first")).where("first IS NOT NULL")
-    first = first.select(F.col("first.doc_id").alias("_first"), F.col("first.version").alias("_first_version"))
-    versions = docs.withColumn("_version", F.xxhash64("text"))
-    left = versions.join(first, (F.col("doc_id") == F.col("_first")) & (F.col("_version") == F.col("_first_version")), "left")
-    turn = F.row_number().over(Window.partitionBy("doc_id", "_version").orderBy("doc_id"))
-    kept = left.where("doc_id IS NULL OR _first IS NOT NULL").withColumn("_turn", turn).where("_turn = 1 OR doc_id IS NULL")
-    return kept.drop("_first", "_first_version", "_version", "_turn")
+    first = groups.groupBy("group").agg(F.min("first").alias("first")).where("first IS NOT NULL").select("first.*", F.lit(True).alias("stays"))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("version"))
+    left = rows.join(first, ["doc_id", "version"], "left").where("doc_id IS NULL OR stays")
+    turn = F.row_number().over(Window.partitionBy("doc_id", "version").orderBy("doc_id"))
+    return left.withColumn("turn", turn).where("turn = 1 OR doc_id IS NULL").select("row.*")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,8 +33,11 @@ COMMON_WORDS = {
 }
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """Add each row's counts and histograms, in columns whose names begin with ``_``."""
+def measure(docs: DataFrame, histograms_only: bool = False) -> DataFrame:
+    """Add each row's counts and histograms, in columns whose names begin with ``_``.
+
+    With ``histograms_only`` just what :func:`language_references` needs.
+    """
     columns, text = docs.columns, F.coalesce("text", F.lit(""))
     docs = docs.withColumn("_words", split_words(F.col("text")))
     docs = docs.withColumn("_rest", F.regexp_replace(text, f"[\\p{{Ll}}{SPACE}]+", ""))
@@ -52,15 +55,18 @@ def measure(docs: DataFrame) -> DataFrame:
     rest = F.length("_rest")
     counts = [F.length(text) - F.col("_in_words"), F.col("_in_words") - rest, F.col("_upper"), F.col("_digits"), F.col("_symbols"), rest - F.col("_upper") - F.col("_digits") - F.col("_symbols")]
     share = lambda digit: F.try_divide(F.length("_places") - F.length(F.replace("_places", F.lit(digit), F.lit(""))), F.length("_places"))
-    measures = F.struct(
+    histograms = [
         F.col("_n"),
-        F.col("_in_words"),
-        F.col("_symbols"),
         F.array(*[F.try_divide(c, F.length(text)) for c in counts]).alias("_characters"),
         F.array(*[share(d) for d in "0123456789"]).alias("_common"),
+    ]
+    others = [
+        F.col("_in_words"),
+        F.col("_symbols"),
         repeated_words(F.col("_windows")).alias("_again"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("_dup_lines"),
-    )
+    ]
+    measures = F.struct(*histograms, *([] if histograms_only else others))
     # A generator's output is computed once: later filters aren't moved before it, which would repeat the work.
     return docs.select(*[F.col(f"`{c}`") for c in columns], F.inline(F.array(measures)))
 
@@ -137,10 +143,11 @@ def drop_low_quality(docs: DataFrame) -> DataFrame:
     ``docs`` needs ``text`` and ``lang``.  A null text has no words and goes.
     Without a reference for its language (null, unknown, or no document long
     enough) only the length and repetition rules count.  Rows are judged one by
-    one, so repeated rows and ids fare alike.
+    one, so repeated rows and ids fare alike.  Other columns may have any name.
     """
-    measured = measure(docs)
-    return judge(measured, language_references(measured)).where("_quality.kept").drop("_quality")
+    references = language_references(measure(docs.select("text", "lang"), histograms_only=True))
+    measured = measure(docs.select(F.struct("*").alias("row"), "text", "lang"))
+    return judge(measured, references).where("_quality.kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,3 +91,10 @@ def test_one_id_with_two_texts(spark):
     assert sorted(map(tuple, nd.drop_near_duplicates(docs).collect())) == [(1, one), (1, two), (4, "c d")]
     apart = docs.where("doc_id != 1").union(spark.createDataFrame([(9, one), (9, two)], docs.schema))
     assert {(r.doc_id, r.component_id) for r in nd.near_duplicates(apart).collect()} == {(2, 2), (3, 3), (4, 4), (9, 2), (9, 3)}
+
+
+def test_columns_of_any_name(spark):
+    """Input columns named like the operator's own stay in the result."""
+    names = ["_version", "_turn", "version", "turn", "row", "first", "stays", "a.b"]
+    docs = spark.createDataFrame([(2, "a b c d e", *names), (1, "a b c d e", *names), (3, "v w x y z", *names)], ["doc_id", "text", *names])
+    assert sorted(tuple(r) for r in nd.drop_near_duplicates(docs).collect()) == [(1, "a b c d e", *names), (3, "v w x y z", *names)]

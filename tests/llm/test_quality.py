@@ -70,3 +70,10 @@ def test_rows_stay_as_they_are(judged):
     assert left.columns == docs.columns
     assert sorted(map(str, left.collect())) == sorted(str(r) for r in docs.collect() if {x.text: x._quality.kept for x in rows}[r.text])
     assert quality.drop_low_quality(docs.limit(0)).count() == 0
+
+
+def test_columns_of_any_name(spark):
+    """Input columns named like the measures neither clash nor get lost."""
+    names = ["_n", "_quality", "_words", "_lang", "row", "a.b"]
+    docs = spark.createDataFrame([(prose(1), "en", *names), ("short", "en", *names)], ["text", "lang", *names])
+    assert [tuple(r) for r in quality.drop_low_quality(docs).collect()] == [(prose(1), "en", *names)]
