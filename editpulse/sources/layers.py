@@ -76,15 +76,19 @@ class LayeredTable:
             known[kind] = number if number is None else max(number, known.get(kind) or 0)
         return known
 
+    def holds(self, name: str, snapshot: Snapshot | None = None) -> bool:
+        """True if a layer of this name, or a later one of its kind, is committed."""
+        kind, number = split_name(name)
+        known = self.highest(snapshot or self.snapshot())
+        return kind in known and (number is None or number <= known[kind])
+
     def _base(self, number: int, part: str) -> str:
         return f"{self.path}/bases/{number:012d}/{part}"
 
     def add(self, name: str, **parts: DataFrame) -> bool:
         """Add a layer with the given parts; False if a layer of this name is committed already."""
         snapshot = self.snapshot()
-        kind, number = split_name(name)
-        known = self.highest(snapshot)
-        if kind in known and (number is None or number <= known[kind]):
+        if self.holds(name, snapshot):
             return False
         for part, rows in parts.items():
             rows.write.mode("overwrite").parquet(f"{self.path}/layers/{name}/{part}")
@@ -107,6 +111,11 @@ class LayeredTable:
         paths = [f"{self.path}/{path}" for path in paths if self._exists(path)]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
+    def read_last(self, part: str, schema: str) -> DataFrame:
+        """Rows of a part in the newest layer alone, for parts that each layer holds whole."""
+        now = self.snapshot()
+        return self.read(part, schema, Snapshot(0, now.layers[-1:], now.last) if now.layers else now)
+
     def compact(self, parts: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]]) -> None:
         """Write a new base from all layers so far.
 
