@@ -243,7 +243,8 @@ def late_backfill_table(
     """
     facts = C.topic_facts(topic) if changes is None else changes.where(~F.col("canary"))
     full = MX.minute_metrics_from_facts(facts).select(*METRIC_COLUMNS)
-    streamed = read_minutes(spark, table_path)
+    # The difference adds up layers itself, and needs no further shuffle if they lie by minute like the full table.
+    streamed = LayeredTable(spark, table_path).read("minutes", MINUTES_SCHEMA).repartition("dt")
     negated = streamed.select(
         "dt",
         *[(-F.col(c)).alias(c) for c in COUNTER_COLUMNS],

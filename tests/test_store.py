@@ -10,7 +10,7 @@ from editpulse.plans import store as ST
 from editpulse.plans.metrics import topic_minute_metrics
 from editpulse.sources.layers import LayeredTable
 from editpulse.sources.tables import read_table
-from tests.builders import GOLDEN, T0, topic_df
+from tests.builders import GOLDEN, T0, topic_df, utc
 
 
 def table_rows(df):
@@ -197,6 +197,34 @@ def test_late_backfill_completes_a_streamed_table(spark, scratch):
     assert table_rows(ST.late_backfill_table(spark, topic, path)) == full
 
 
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_late_backfill_shuffles_the_streamed_table_once(spark, scratch, monkeypatch):
+    topic = topic_df(spark, GOLDEN)
+    ST.merge_minutes(spark, scratch, topic_minute_metrics(topic))
+    merged = []
+    monkeypatch.setattr(ST, "merge_minutes", lambda spark, path, delta, name: merged.append(delta))
+    ST.late_backfill_table(spark, topic, scratch)
+    assert shuffles(merged[0]) == shuffles(topic_minute_metrics(topic)) + 1
+
+
+def test_late_backfill_over_layers_with_nulls_and_repeated_minutes(spark, scratch):
+    topic = topic_df(spark, GOLDEN)
+    ST.merge_minutes(spark, scratch, topic_minute_metrics(topic_df(spark, GOLDEN[:2])))
+    ST.merge_minutes(spark, scratch, topic_minute_metrics(topic_df(spark, GOLDEN[2:4])))
+    ST.merge_minutes(spark, scratch, spark.createDataFrame([(utc(T0), None, None, None, None, None)] * 2, ST.MINUTES_SCHEMA))
+    full = table_rows(topic_minute_metrics(topic))
+    for _ in range(2):
+        assert table_rows(ST.late_backfill_table(spark, topic, scratch)) == full
+
+
+def test_late_backfill_of_an_empty_table(spark, scratch):
+    topic = topic_df(spark, GOLDEN)
+    assert table_rows(ST.late_backfill_table(spark, topic, scratch)) == table_rows(topic_minute_metrics(topic))
+
+
 def test_late_backfill_from_landed_changes(spark, sf001, scratch):
     from editpulse.plans.changes import land_changes
 
