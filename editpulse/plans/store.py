metric_upsert: de-duplicate whole partials once per merge

Symptom: metric_upsert shuffled window partials with their domain counts to drop copies, and again for the same purpose when it rolled the rest up to minutes.
Evidence: Over 2.9 MB of compressed partials and documents the query wrote 80 MB of shuffle; 11 MB of it was the first of two equal de-duplications.
Fix: Partials are staged as they arrive and lose their copies in the rollup alone. For the record of merged partials only their keys are de-duplicated.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 592 -> 358 s, shuffle 0.63 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.09 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 120 -> 120 MB; at 6 GB of input CPU 785 -> 590 s, shuffle 2.79 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 1 GB of input CPU 338 -> 323 s, shuffle 0.63 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.09 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 120 -> 120 MB.

@@ -156,12 +156,13 @@ def apply_partials(spark: SparkSession, store_path: str, partials: DataFrame, na
     """
     store = LayeredTable(spark, store_path)
     with Staging(spark) as stage:
-        partials = stage.table(MX.dedupe_partials(partials))
+        partials = stage.table(partials)
         first, last = partials.agg(F.min("window_start"), F.max("window_start")).first()
         applied = store.read("partials", PARTIAL_KEY_SCHEMA).where(F.col("window_start").between(first, last))
         fresh = stage.table(partials.join(applied, PARTIAL_KEY, "left_anti"))
-        minutes = MX.rollup_partials(fresh).select(*METRIC_COLUMNS)
-        add_layer(store, name or store.next_name("partials"), minutes=minutes, partials=fresh.select(*PARTIAL_KEY))
+        minutes = MX.rollup_partials(fresh).select(*METRIC_COLUMNS)  # leaves out copies
+        keys = MX.dedupe_partials(fresh.select(*PARTIAL_KEY))
+        add_layer(store, name or store.next_name("partials"), minutes=minutes, partials=keys)
 
 
 def seed_store(spark: SparkSession, store_path: str, docs: DataFrame) -> None:

@@ -3,16 +3,22 @@
 import datetime as dt
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from editpulse.operators import metrics as MX
 from editpulse.plans import store as ST
 from editpulse.plans.metrics import topic_minute_metrics
+from editpulse.session import Staging
 from editpulse.sources.layers import LayeredTable
 from editpulse.sources.tables import read_table
 from tests.builders import GOLDEN, T0, topic_df, utc
 
 
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
 def table_rows(df):
     return sorted(
         (r.dt, r.change_count, r.human_count, r.bot_count, r.bytes_changed, tuple(sorted(r.domain_count.items())))
@@ -109,6 +115,32 @@ def test_partials_after_a_lost_commit_and_new_arrivals(spark, scratch):
     assert [r.change_count for r in ST.read_minutes(spark, scratch).collect()] == [6]
 
 
+def test_copies_missing_keys_and_empty_merges_of_partials(spark, scratch):
+    rows = [(1, 0, 1), (1, 0, 1), (2, 10, 2), (None, 20, 4), (None, 20, 4)]
+    ST.apply_partials(spark, scratch, partials_df(spark, *rows).limit(0))
+    for total in (7, 11):  # without a batch a partial can't be known again in a later merge
+        ST.apply_partials(spark, scratch, partials_df(spark, *rows))
+        [minute] = ST.read_minutes(spark, scratch).collect()
+        assert (minute.change_count, minute.domain_count) == (total, {"a": total})
+    keys = LayeredTable(spark, scratch).read("partials", ST.PARTIAL_KEY_SCHEMA)
+    assert sorted(str(k.batch_id) for k in keys.collect()) == ["1", "2", "None", "None"]
+
+
+@pytest.fixture
+def staged_shuffles(monkeypatch):
+    """How many shuffles each staged table took."""
+    counts, table = [], Staging.table
+    monkeypatch.setattr(Staging, "table", lambda stage, df: counts.append(shuffles(df)) or table(stage, df))
+    return counts
+
+
+def test_partials_are_staged_without_a_shuffle(spark, scratch, staged_shuffles):
+    ST.apply_partials(spark, scratch, partials_df(spark, (1, 0, 1)))
+    staged_shuffles.clear()
+    ST.apply_partials(spark, scratch, partials_df(spark, (1, 0, 1), (2, 10, 1)))
+    assert staged_shuffles and not any(staged_shuffles)
+
+
 def test_half_finished_seed_is_written_again(spark, sf001, scratch):
     docs = read_table(spark, sf001, "metric_docs")
     ST.seed_store(spark, scratch, docs.limit(3))
@@ -197,10 +229,6 @@ def test_late_backfill_completes_a_streamed_table(spark, scratch):
     assert table_rows(ST.late_backfill_table(spark, topic, path)) == full
 
 
-def shuffles(df):
-    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
-
-
 def test_late_backfill_shuffles_the_streamed_table_once(spark, scratch, monkeypatch):
     topic = topic_df(spark, GOLDEN)
     ST.merge_minutes(spark, scratch, topic_minute_metrics(topic))
