minute_rollup_stream: keep partials in place when replays are left out

Symptom: minute_rollup_stream shuffled whole window partials in most micro-batches only to compare their keys with those merged earlier.
Evidence: Spark's event log for 80,794 partials in 12 micro-batches shows 53.9 MB of shuffle written. Spark judged the merged keys by the size of all key files, or didn't know their size in a new table, and so shuffled both sides.
Fix: The merged keys near a micro-batch's windows are staged first, so the join knows their real size. Spark broadcasts them if they are under its limit and shuffles as before if not.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 353 -> 366 s, shuffle 0.51 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.12 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 687 -> 633 s, shuffle 2.77 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.69 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 399 -> 400 s, shuffle 0.51 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.12 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -158,7 +158,8 @@ def apply_partials(spark: SparkSession, store_path: str, partials: DataFrame, na
     with Staging(spark) as stage:
         partials = stage.table(partials)
         first, last = partials.agg(F.min("window_start"), F.max("window_start")).first()
-        applied = store.read("partials", PARTIAL_KEY_SCHEMA).where(F.col("window_start").between(first, last))
+        # Staged, the keys near these windows have a known size: if it is small, they are broadcast and partials stay in place.
+        applied = stage.table(store.read("partials", PARTIAL_KEY_SCHEMA).where(F.col("window_start").between(first, last)))
         fresh = stage.table(partials.join(applied, PARTIAL_KEY, "left_anti"))
         minutes = MX.rollup_partials(fresh).select(*METRIC_COLUMNS)  # leaves out copies
         keys = MX.dedupe_partials(fresh.select(*PARTIAL_KEY))

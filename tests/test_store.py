@@ -141,6 +141,11 @@ def test_partials_are_staged_without_a_shuffle(spark, scratch, staged_shuffles):
     assert staged_shuffles and not any(staged_shuffles)
 
 
+def test_first_partials_of_a_table_are_staged_without_a_shuffle(spark, scratch, staged_shuffles):
+    ST.apply_partials(spark, scratch, partials_df(spark, (1, 0, 1), (2, 10, 1)))
+    assert staged_shuffles and not any(staged_shuffles)
+
+
 def test_half_finished_seed_is_written_again(spark, sf001, scratch):
     docs = read_table(spark, sf001, "metric_docs")
     ST.seed_store(spark, scratch, docs.limit(3))
